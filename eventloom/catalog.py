@@ -449,3 +449,147 @@ def merge_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_conflicts(spark, tables_dir):
     p, l, r = (map_version(spark, tables_dir, v) for v in ("parent", "local", "remote"))
     return rc.merge_conflicts(p, l, r, "account_id", MAP_VALUES)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the same tables (registered as views under their names),
+# stating what the jobs above return; the tests compare the two.
+
+CHECK_NOT_NULL_HISTORY_SQL = """
+SELECT c.column_name, h.event_id, h.account_id, h.device_id, h.created_at
+FROM event_history h, (VALUES ('event_id'), ('account_id'), ('device_id'), ('created_at')) c(column_name)
+WHERE (c.column_name = 'event_id' AND h.event_id IS NULL) OR (c.column_name = 'account_id' AND h.account_id IS NULL)
+   OR (c.column_name = 'device_id' AND h.device_id IS NULL) OR (c.column_name = 'created_at' AND h.created_at IS NULL)
+"""
+
+CHECK_UNIQUE_EVENTS_SQL = None  # set below from the models' SQL
+
+CHECK_ACCEPTED_STATUS_SQL = """
+SELECT CAST(status AS VARCHAR) AS value, count(*) AS occurrences FROM feed_pages
+WHERE status IS NOT NULL AND CAST(status AS VARCHAR) NOT IN ('200') GROUP BY 1
+"""
+
+DIMENSION_REFERENTIAL_SQL = """
+SELECT 'accounts' AS "check", account_id AS id, person_id FROM account_map_target a
+WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM persons_target WHERE person_id IS NOT NULL)
+UNION ALL
+SELECT 'devices', device_id, person_id FROM device_map_target
+WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM persons_target WHERE person_id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'events', person_id, person_id FROM events_target
+WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM persons_target WHERE person_id IS NOT NULL)
+"""
+
+STALE_DIMENSION_ROWS_SQL = """
+SELECT 'persons' AS "table", person_id AS id, person_id, created_at FROM persons_target p
+WHERE NOT EXISTS (SELECT 1 FROM events_target e WHERE e.person_id = p.person_id)
+UNION ALL
+SELECT 'accounts', account_id, person_id, created_at FROM account_map_target a
+WHERE NOT EXISTS (SELECT 1 FROM events_target e WHERE e.cov_account_id = a.account_id AND e.person_id = a.person_id)
+UNION ALL
+SELECT 'devices', device_id, person_id, created_at FROM device_map_target d
+WHERE NOT EXISTS (SELECT 1 FROM events_target e WHERE e.con_device_id = d.device_id AND e.person_id = d.person_id)
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT 'events' AS "table", max(created_at) AS mark, count(*) AS rows FROM events_target
+UNION ALL SELECT 'persons', max(created_at), count(*) FROM persons_target
+UNION ALL SELECT 'accounts', max(created_at), count(*) FROM account_map_target
+UNION ALL SELECT 'devices', max(created_at), count(*) FROM device_map_target
+"""
+
+UPSERT_ACCOUNT_MAP_SQL = """
+SELECT account_id, person_id, created_at FROM account_map_target t
+WHERE account_id IS NULL OR account_id NOT IN (
+  SELECT account_id FROM map_versions WHERE version = 'remote' AND account_id IS NOT NULL)
+UNION ALL
+SELECT account_id, person_id, created_at FROM map_versions WHERE version = 'remote'
+"""
+
+QUALITY_REPORT_TARGETS_SQL = """
+SELECT 'events' AS model, 'event_id' AS "column", 'unique' AS "check",
+  (SELECT count(*) FROM (SELECT event_id FROM events_target WHERE event_id IS NOT NULL
+                         GROUP BY 1 HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'events', 'event_id', 'not_null', count(*) FILTER (WHERE event_id IS NULL) FROM events_target
+UNION ALL SELECT 'events', 'cov_account_id', 'not_null', count(*) FILTER (WHERE cov_account_id IS NULL) FROM events_target
+UNION ALL SELECT 'events', 'con_device_id', 'not_null', count(*) FILTER (WHERE con_device_id IS NULL) FROM events_target
+UNION ALL SELECT 'events', 'person_id', 'not_null', count(*) FILTER (WHERE person_id IS NULL) FROM events_target
+UNION ALL SELECT 'events', 'created_at', 'not_null', count(*) FILTER (WHERE created_at IS NULL) FROM events_target
+UNION ALL SELECT 'persons', 'person_id', 'unique', (SELECT count(*) FROM (SELECT person_id FROM persons_target
+  WHERE person_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'persons', 'person_id', 'not_null', count(*) FILTER (WHERE person_id IS NULL) FROM persons_target
+UNION ALL SELECT 'persons', 'created_at', 'not_null', count(*) FILTER (WHERE created_at IS NULL) FROM persons_target
+UNION ALL SELECT 'persons', 'created_at', 'accepted_values', 0
+UNION ALL SELECT 'accounts', 'account_id', 'unique', (SELECT count(*) FROM (SELECT account_id FROM account_map_target
+  WHERE account_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'accounts', 'account_id', 'not_null', count(*) FILTER (WHERE account_id IS NULL) FROM account_map_target
+UNION ALL SELECT 'accounts', 'person_id', 'not_null', count(*) FILTER (WHERE person_id IS NULL) FROM account_map_target
+UNION ALL SELECT 'accounts', 'created_at', 'not_null', count(*) FILTER (WHERE created_at IS NULL) FROM account_map_target
+UNION ALL SELECT 'accounts', 'created_at', 'accepted_values', 0
+UNION ALL SELECT 'devices', 'device_id', 'unique', (SELECT count(*) FROM (SELECT device_id FROM device_map_target
+  WHERE device_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'devices', 'device_id', 'not_null', count(*) FILTER (WHERE device_id IS NULL) FROM device_map_target
+UNION ALL SELECT 'devices', 'person_id', 'not_null', count(*) FILTER (WHERE person_id IS NULL) FROM device_map_target
+UNION ALL SELECT 'devices', 'created_at', 'not_null', count(*) FILTER (WHERE created_at IS NULL) FROM device_map_target
+UNION ALL SELECT 'devices', 'created_at', 'accepted_values', 0
+"""
+
+
+def _with_events(body: str) -> str:
+    from eventloom.plans.models import EVENTS_SQL
+
+    return EVENTS_SQL + body
+
+
+CHECK_UNIQUE_EVENTS_SQL = _with_events("""
+SELECT event_id, count(*) AS occurrences FROM ev WHERE event_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+""")
+
+LATE_EVENT_SPLIT_SQL = _with_events("""
+, m AS (SELECT max(created_at) AS mark FROM events_target)
+SELECT event_id, batch_id, created_at,
+       CASE WHEN m.mark IS NULL OR created_at > m.mark THEN 'accepted' ELSE 'late' END AS status
+FROM ev, m
+""")
+
+SEQUENCE_IDS_SQL = _with_events("""
+, miss AS (SELECT * FROM ev WHERE account_id IS NULL OR device_id IS NULL)
+SELECT event_id, created_at,
+  CASE WHEN account_id IS NULL THEN row_number() OVER (PARTITION BY account_id IS NULL
+       ORDER BY created_at NULLS LAST, encode(event_id) NULLS LAST) END AS account_seq,
+  CASE WHEN device_id IS NULL THEN row_number() OVER (PARTITION BY device_id IS NULL
+       ORDER BY created_at NULLS LAST, encode(event_id) NULLS LAST) END AS device_seq
+FROM miss
+""")
+
+INCREMENTAL_REFRESH_SQL = _with_events("""
+, fm AS (SELECT max(created_at) AS mark FROM events_target)
+, new AS (SELECT event_id, cov_account_id, con_device_id, person_id, created_at FROM ev, fm
+          WHERE fm.mark IS NULL OR ev.created_at > fm.mark)
+, fact AS (SELECT * FROM events_target t WHERE t.event_id IS NULL
+             OR t.event_id NOT IN (SELECT event_id FROM new WHERE event_id IS NOT NULL)
+           UNION ALL SELECT * FROM new)
+, pm AS (SELECT max(created_at) AS mark FROM persons_target)
+, pnew AS (SELECT person_id, max(created_at) AS created_at FROM fact, pm
+           WHERE pm.mark IS NULL OR fact.created_at > pm.mark GROUP BY person_id)
+, persons AS (SELECT * FROM persons_target WHERE person_id IS NULL OR person_id NOT IN (SELECT person_id FROM pnew)
+              UNION ALL SELECT * FROM pnew)
+, am AS (SELECT max(created_at) AS mark FROM account_map_target)
+, anew AS (SELECT account_id, person_id, created_at FROM (
+     SELECT cov_account_id AS account_id, person_id, created_at, row_number() OVER (PARTITION BY cov_account_id
+       ORDER BY created_at DESC NULLS LAST, encode(person_id) DESC) AS r
+     FROM fact, am WHERE am.mark IS NULL OR fact.created_at > am.mark) WHERE r = 1)
+, accounts AS (SELECT * FROM account_map_target WHERE account_id IS NULL
+                 OR account_id NOT IN (SELECT account_id FROM anew) UNION ALL SELECT * FROM anew)
+, dm AS (SELECT max(created_at) AS mark FROM device_map_target)
+, dnew AS (SELECT device_id, person_id, created_at FROM (
+     SELECT con_device_id AS device_id, person_id, created_at, row_number() OVER (PARTITION BY con_device_id
+       ORDER BY created_at DESC NULLS LAST, encode(person_id) DESC) AS r
+     FROM fact, dm WHERE dm.mark IS NULL OR fact.created_at > dm.mark) WHERE r = 1)
+, devices AS (SELECT * FROM device_map_target WHERE device_id IS NULL
+                OR device_id NOT IN (SELECT device_id FROM dnew) UNION ALL SELECT * FROM dnew)
+SELECT 'events' AS "table", event_id AS id, person_id, created_at, cov_account_id, con_device_id FROM fact
+UNION ALL SELECT 'persons', person_id, person_id, created_at, NULL, NULL FROM persons
+UNION ALL SELECT 'accounts', account_id, person_id, created_at, NULL, NULL FROM accounts
+UNION ALL SELECT 'devices', device_id, person_id, created_at, NULL, NULL FROM devices
+""")

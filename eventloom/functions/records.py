@@ -7,8 +7,6 @@ distinguishable and keys are matched case-sensitively.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +22,20 @@ EVENT_FIELDS = ("event_id", "account_id", "device_id", "created_at")
 _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-@contextmanager
-def _duplicate_keys_allowed(spark):
-    old = spark.conf.get(_DUPLICATE_KEYS, None)
-    spark.conf.set(_DUPLICATE_KEYS, "true")
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(_DUPLICATE_KEYS)
-        else:
-            spark.conf.set(_DUPLICATE_KEYS, old)
+def accept_duplicate_keys(spark) -> None:
+    """Let the JSON parser accept objects with a repeated key, keeping the
+    last value as most JSON readers do.  Spark reads this session setting
+    whenever it (re)builds a parse expression, including when it copies a
+    plan for a self-join, so it is set on the session and left set."""
+    if spark.conf.get(_DUPLICATE_KEYS, "false") != "true":
+        spark.conf.set(_DUPLICATE_KEYS, "true")
 
 
 def parse_select(df: DataFrame, *cols) -> DataFrame:
-    """``df.select(*cols)`` where JSON parsing in ``cols`` accepts objects
-    with a repeated key, keeping the last value as most JSON readers do.
-    Spark fixes this choice when the plan is analyzed, so the caller's
-    session setting is restored right after."""
-    with _duplicate_keys_allowed(df.sparkSession):
-        return df.select(*cols)
+    """``df.select(*cols)`` for projections that parse JSON, with repeated
+    keys accepted (see ``accept_duplicate_keys``)."""
+    accept_duplicate_keys(df.sparkSession)
+    return df.select(*cols)
 
 
 def _col(c: Column | str) -> Column:
