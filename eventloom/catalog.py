@@ -593,3 +593,95 @@ UNION ALL SELECT 'persons', person_id, person_id, created_at, NULL, NULL FROM pe
 UNION ALL SELECT 'accounts', account_id, person_id, created_at, NULL, NULL FROM accounts
 UNION ALL SELECT 'devices', device_id, person_id, created_at, NULL, NULL FROM devices
 """)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_raw(spark: SparkSession, tables_dir: str):
+    from eventloom.streaming.sources import stream_table
+
+    return stream_table(spark, table_path(tables_dir, "raw_events"), RAW_SCHEMA)
+
+
+def incremental_models_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the fact and identity tables current as raw loads stream in,
+    starting from empty tables; long form of the final tables."""
+    from eventloom.plans.refresh import read_models
+    from eventloom.streaming.loads import stream_models
+
+    ws = new_workspace(spark, "stream_models")
+    store = TableStore(spark, f"{ws}/models")
+    stream_models(_stream_raw(spark, tables_dir), store, f"{ws}/checkpoint")
+    return long_form(read_models(store))
+
+
+def incremental_vs_full_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the tables of a load-by-load streamed run with a full rebuild."""
+    inc = incremental_models_stream(spark, tables_dir)
+    full = full_refresh_all(spark, tables_dir)
+    return rc.compare_by_group(inc, full, "table", "id", groups=list(MODEL_TABLES))
+
+
+def late_event_split_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag events accepted or late as raw loads stream in."""
+    from eventloom.streaming.monitors import late_split_stream
+
+    ws = new_workspace(spark, "stream_late")
+    late_split_stream(_stream_raw(spark, tables_dir), TableStore(spark, f"{ws}/state"), f"{ws}/out",
+                      f"{ws}/checkpoint")
+    return spark.read.parquet(f"{ws}/out").select("event_id", "batch_id", "created_at", "status")
+
+
+def event_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event id: first load, copies and versions, kept as stream state."""
+    from eventloom.streaming.monitors import dedup_result, dedup_stream
+
+    ws = new_workspace(spark, "stream_dedup")
+    dedup_stream(_stream_raw(spark, tables_dir), f"{ws}/out", f"{ws}/checkpoint")
+    return dedup_result(spark, f"{ws}/out")
+
+
+def daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day event counts kept current over the raw stream."""
+    from eventloom.streaming.monitors import daily_counts_result
+    from eventloom.streaming.monitors import daily_counts_stream as run
+
+    ws = new_workspace(spark, "stream_daily")
+    run(_stream_raw(spark, tables_dir), f"{ws}/out", f"{ws}/checkpoint")
+    return daily_counts_result(spark, f"{ws}/out")
+
+
+def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest poll sessions from the page log as a stream into the raw table."""
+    from eventloom.streaming.feed import feed_ingest_stream as run
+    from eventloom.streaming.feed import ingested_records
+    from eventloom.streaming.sources import stream_table
+
+    ws = new_workspace(spark, "stream_feed")
+    pages_path = table_path(tables_dir, "feed_pages")
+    schema = spark.read.parquet(pages_path).schema
+    store = TableStore(spark, f"{ws}/state")
+    raw = RawTable(spark, table_path(tables_dir, "raw_events"), f"{ws}/raw")
+    run(stream_table(spark, pages_path, schema), store, raw, f"{ws}/checkpoint")
+    return ingested_records(store)
+
+
+STREAM_LATE_SPLIT_SQL = _with_events("""
+, per_load AS (SELECT batch_id, any_value(loaded_at) AS loaded_at, max(created_at) AS lmax FROM ev GROUP BY batch_id)
+, prev AS (SELECT batch_id, max(lmax) OVER (ORDER BY loaded_at, batch_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p FROM per_load)
+SELECT event_id, batch_id, created_at,
+       CASE WHEN p IS NULL OR created_at > p THEN 'accepted' ELSE 'late' END AS status
+FROM ev JOIN prev USING (batch_id)
+""")
+
+STREAM_EVENT_DEDUP_SQL = _with_events("""
+SELECT event_id, arg_min(batch_id, (loaded_at, batch_id)) AS first_batch_id, count(*) AS copies,
+       count(DISTINCT (cov_account_id, con_device_id, created_at)) AS versions
+FROM ev WHERE event_id IS NOT NULL GROUP BY event_id
+""")
+
+STREAM_DAILY_COUNTS_SQL = _with_events("""
+SELECT CAST(created_at AS DATE) AS day, count(*) AS events, count(DISTINCT event_id) AS event_ids
+FROM ev WHERE created_at IS NOT NULL GROUP BY 1
+""")

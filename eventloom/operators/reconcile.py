@@ -274,3 +274,36 @@ def merge_conflicts(parent: DataFrame, local: DataFrame, remote: DataFrame, key:
         for c in values
     ])
     return j.select(F.col("_k.k").alias(key), F.inline(F.filter(cells, lambda x: x["_c"]))).drop("_c")
+
+
+def compare_by_group(a: DataFrame, b: DataFrame, group: str, key: str,
+                     groups: Sequence[str] | None = None) -> DataFrame:
+    """Compare two tables row by row on (group, key) and count, per group:
+    only_incremental (only in ``a``), only_full (only in ``b``), changed,
+    same, and duplicated (keys occurring more than once on either side,
+    left out of the other counts).  Null equals null."""
+    values = [c for c in a.columns if c not in (group, key)]
+
+    def keyed(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(group, F.struct(F.col(key).alias("k")).alias("_k")).agg(
+            F.count(F.lit(1)).alias(f"_n{tag}"), F.any_value(F.struct(*values)).alias(tag))
+
+    j = keyed(a, "_a").join(keyed(b, "_b"), [group, "_k"], "full_outer")
+    differs = F.lit(False)
+    for c in values:
+        differs = differs | ~F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}"))
+    dup = (F.coalesce(F.col("_n_a"), F.lit(0)) > 1) | (F.coalesce(F.col("_n_b"), F.lit(0)) > 1)
+    counts = j.groupBy(group).agg(
+        F.count_if(~dup & F.col("_n_b").isNull()).alias("only_incremental"),
+        F.count_if(~dup & F.col("_n_a").isNull()).alias("only_full"),
+        F.count_if(~dup & F.col("_n_a").isNotNull() & F.col("_n_b").isNotNull() & differs).alias("changed"),
+        F.count_if(~dup & F.col("_n_a").isNotNull() & F.col("_n_b").isNotNull() & ~differs).alias("same"),
+        F.count_if(dup).alias("duplicated"),
+    )
+    if groups is None:
+        return counts
+    spark = a.sparkSession
+    names = spark.createDataFrame([(g,) for g in groups], f"`{group}` string")
+    return names.join(counts, group, "left").select(
+        group, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                 for c in ("only_incremental", "only_full", "changed", "same", "duplicated")])
