@@ -685,3 +685,44 @@ STREAM_DAILY_COUNTS_SQL = _with_events("""
 SELECT CAST(created_at AS DATE) AS day, count(*) AS events, count(DISTINCT event_id) AS event_ids
 FROM ev WHERE created_at IS NOT NULL GROUP BY 1
 """)
+
+
+# ---------------------------------------------------------------- text files and exports
+
+def feed_range_csv_export(spark: SparkSession, tables_dir: str, start: str = "2024-01-01",
+                          end: str = "2024-01-03") -> DataFrame:
+    """Export each bounded session's records created in [start, end) to one
+    CSV per session; records with keys outside the header are listed as
+    rejects.  Returns the written lines."""
+    from eventloom.sources.csv_export import export_lines, write_session_csvs
+
+    pages = read(spark, tables_dir, "feed_pages")
+    ws = new_workspace(spark, "csv_export")
+    lines, rejects = export_lines(pages, start, end)
+    store = TableStore(spark, f"{ws}/tables")
+    store.write("lines", lines)
+    lines = store.read("lines", lines.schema)
+    write_session_csvs(lines, f"{ws}/csv")
+    store.write("rejects", rejects)
+    return lines
+
+
+def convert_table_format(spark: SparkSession, tables_dir: str, target: str = "ndjson") -> DataFrame:
+    """Parse every text file into cells and write each in ``target`` format
+    (csv, tsv, ssv, json or ndjson).  Returns the cells."""
+    from eventloom.sources import text_tables as tt
+
+    ws = new_workspace(spark, "convert")
+    store = TableStore(spark, f"{ws}/tables")
+    parsed = tt.parse_text_tables(read(spark, tables_dir, "text_tables"))
+    store.write("parsed", parsed)
+    parsed = store.read("parsed", parsed.schema)
+    tt.write_lines(tt.render(parsed, target), f"{ws}/{target}")
+    return tt.cells(parsed)
+
+
+def text_table_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check each text file against the account-map columns."""
+    from eventloom.sources import text_tables as tt
+
+    return tt.validate(tt.parse_text_tables(read(spark, tables_dir, "text_tables")))
