@@ -125,7 +125,7 @@ def backfill_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = raw.next_batch_id()
     history = read_history(spark, table_path(tables_dir, "event_history"))
     raw.append(history_records(history), "history", batch_id=first)
-    polls = pg.paged_scan(read(spark, tables_dir, "feed_pages").where(F.col("label").startswith("poll-")))
+    polls = pg.paged_scan(decoded_pages(spark, tables_dir, "poll-"))
     raw.append(polls.select(F.col("record").alias("raw_events")), "feed", batch_id=first + 1)
     store = TableStore(spark, f"{ws}/models")
     result = full_refresh(raw.read(), store)
@@ -349,43 +349,52 @@ def approx_distinct_devices_per_account(spark, tables_dir):
 
 # ---------------------------------------------------------------- API pages
 
+def decoded_pages(spark: SparkSession, tables_dir: str, label_prefix: str | None = None) -> DataFrame:
+    """The page log decoded once and checkpointed, for jobs that scan it
+    several ways."""
+    pages = read(spark, tables_dir, "feed_pages")
+    if label_prefix:
+        pages = pages.where(F.col("label").startswith(label_prefix))
+    return pg.decode_page_log(pages).checkpoint()
+
+
 def decode_page_envelope(spark, tables_dir):
-    return pg.decode_envelopes(read(spark, tables_dir, "feed_pages"))
+    return pg.decode_envelopes(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
 
 
 def page_rejects(spark, tables_dir):
-    return pg.page_rejects(read(spark, tables_dir, "feed_pages"))
+    return pg.page_rejects(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
 
 
 def api_page_read(spark, tables_dir):
-    return pg.page_reads(read(spark, tables_dir, "feed_pages"))
+    return pg.page_reads(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
 
 
 def api_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of each session read page by page up to the first empty page;
     failed sessions are written to a report with the page that failed."""
-    pages = read(spark, tables_dir, "feed_pages")
+    decoded = decoded_pages(spark, tables_dir)
     store = TableStore(spark, new_workspace(spark, "paged_scan"))
-    store.write("failed_sessions", pg.scan_sessions(pages).where(~F.col("complete")).select("label", "failed_page"))
-    return pg.paged_scan(pages)
+    store.write("failed_sessions", pg.scan_sessions(decoded).where(~F.col("complete")).select("label", "failed_page"))
+    return pg.paged_scan(decoded)
 
 
 def api_time_range_scan(spark, tables_dir):
-    return pg.time_range_scan(read(spark, tables_dir, "feed_pages"))
+    return pg.time_range_scan(decoded_pages(spark, tables_dir))
 
 
 def feed_scan_completeness(spark, tables_dir):
-    return pg.scan_completeness(read(spark, tables_dir, "feed_pages"))
+    return pg.scan_completeness(decoded_pages(spark, tables_dir))
 
 
 def feed_poll_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan every poll session and append its records to the raw table as
     one new load; failed sessions are reported."""
-    pages = read(spark, tables_dir, "feed_pages").where(F.col("label").startswith("poll-"))
+    decoded = decoded_pages(spark, tables_dir, "poll-")
     ws = new_workspace(spark, "poll_append")
     store = TableStore(spark, f"{ws}/reports")
-    store.write("failed_sessions", pg.scan_sessions(pages).where(~F.col("complete")).select("label", "failed_page"))
-    scanned = pg.paged_scan(pages)
+    store.write("failed_sessions", pg.scan_sessions(decoded).where(~F.col("complete")).select("label", "failed_page"))
+    scanned = pg.paged_scan(decoded)
     store.write("scanned", scanned)
     scanned = store.read("scanned", scanned.schema)
     raw = RawTable(spark, table_path(tables_dir, "raw_events"), f"{ws}/raw")
@@ -694,12 +703,13 @@ def feed_range_csv_export(spark: SparkSession, tables_dir: str, start: str = "20
     """Export each bounded session's records created in [start, end) to one
     CSV per session; records with keys outside the header are listed as
     rejects.  Returns the written lines."""
-    from eventloom.sources.csv_export import export_lines, write_session_csvs
+    from eventloom.sources.csv_export import export_lines, export_records, write_session_csvs
 
-    pages = read(spark, tables_dir, "feed_pages")
     ws = new_workspace(spark, "csv_export")
-    lines, rejects = export_lines(pages, start, end)
     store = TableStore(spark, f"{ws}/tables")
+    recs = export_records(decoded_pages(spark, tables_dir), start, end)
+    store.write("records", recs)
+    lines, rejects = export_lines(store.read("records", recs.schema))
     store.write("lines", lines)
     lines = store.read("lines", lines.schema)
     write_session_csvs(lines, f"{ws}/csv")

@@ -43,7 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
     e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
     prev = None
-    for _ in range(max_rounds):
+    for _round in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
         sig = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(2**31 - 1))).alias("h")).first()
         cur = (sig["n"], sig["h"])

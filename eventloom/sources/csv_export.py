@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.envelope import with_decoded_pages
 from eventloom.functions.records import NANOS_PER_DAY
 from eventloom.sources import pages as pg
 
@@ -35,29 +34,21 @@ def csv_field(v: Column) -> Column:
     return F.when(v.rlike('[,"\\r\\n]'), quoted).otherwise(v)
 
 
-def session_records_text(pages: DataFrame, kept: DataFrame) -> DataFrame:
-    """Original JSON text of the ``kept`` records (label, page_number, pos):
-    adds ``text``."""
-    chosen = pg._chosen_pages(pages).join(kept.select("label", "page_number").distinct(),
-                                          ["label", "page_number"], "left_semi")
-    rows = pages.join(chosen.select("label", "page_number", "fetched_at"),
-                      ["label", "page_number", "fetched_at"], "left_semi")
-    d = with_decoded_pages(rows.select("label", "page_number", "fetched_at", "status", "body"))
-    texts = d.select("label", "page_number",
-                     F.posexplode(F.from_json("page.data", "array<string>")).alias("pos", "text"))
-    return kept.join(texts, ["label", "page_number", "pos"])
-
-
-def export_lines(pages: DataFrame, start: str | dt.date, end: str | dt.date) -> tuple[DataFrame, DataFrame]:
-    """(lines, rejects) of each bounded session's records created in
-    [start, end) (dates at 00:00 UTC).  lines: label, line_no, line (0 is
-    the header); rejects: label, page_number, pos, record."""
+def export_records(decoded: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Records of each bounded session created in [start, end) (dates at
+    00:00 UTC): label, page_number, pos, text, keys (in text order), values
+    (key -> field text).  Worth storing: every export step reads it."""
     lo, hi = date_to_epoch_ns(start), date_to_epoch_ns(end)
-    kept = pg.time_range_scan(pages).where((F.col("created_at_ns") >= lo) & (F.col("created_at_ns") < hi))
-    recs = session_records_text(pages, kept.select("label", "page_number", "pos"))
-    recs = recs.select("label", "page_number", "pos", "text",
+    kept = pg.time_range_items(decoded, with_text=True).where(
+        (F.col("created_at_ns") >= lo) & (F.col("created_at_ns") < hi))
+    return kept.select("label", "page_number", "pos", "text",
                        F.json_object_keys("text").alias("keys"),
                        F.from_json("text", "map<string,string>").alias("values"))
+
+
+def export_lines(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, rejects) from ``export_records``.  lines: label, line_no,
+    line (0 is the header); rejects: label, page_number, pos, record."""
     header = recs.groupBy("label").agg(F.min_by("keys", F.struct("page_number", "pos")).alias("header"))
     recs = recs.join(header, "label")
     extra = F.size(F.array_except("keys", "header")) > 0

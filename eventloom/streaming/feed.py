@@ -39,8 +39,9 @@ def feed_ingest_stream(stream: DataFrame, store: TableStore, raw: RawTable, chec
         next_id = nxt["next_batch_id"] if nxt else raw.next_batch_id()
         pages = (spark.read.schema(df.schema).parquet(page_log)
                  .join(touched, "label", "left_semi").join(released, "label", "left_anti"))
-        done = pg.scan_sessions(pages).where("complete").select("label")
-        records = pg.paged_scan(pages.join(done, "label", "left_semi"))
+        decoded = pg.decode_page_log(pages).checkpoint()
+        done = pg.scan_sessions(decoded).where("complete").select("label")
+        records = pg.paged_scan(decoded.join(done, "label", "left_semi"))
         store.write("ingested", records.select(F.col("record").alias("raw_events"), "label", "page_number", "pos")
                     .withColumn("batch_id", F.lit(next_id).cast("bigint")), version)
         ingested = store.read("ingested", StructType([
