@@ -736,3 +736,10 @@ def text_table_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventloom.sources import text_tables as tt
 
     return tt.validate(tt.parse_text_tables(read(spark, tables_dir, "text_tables")))
+
+
+def match_rows_keyless(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match parent and local rows of the account map without a key."""
+    from eventloom.operators.keyless import match_rows_keyless as match
+
+    return match(map_version(spark, tables_dir, "parent"), map_version(spark, tables_dir, "local"))
