@@ -53,7 +53,7 @@ def strict_json(text: Column | str, last_char: str | None = None) -> Column:
     t = _col(text)
     ok = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
     if last_char is not None:
-        ok = ok & F.rtrim(t).endswith(F.lit(last_char))
+        ok = ok & F.rtrim(t, F.lit(" \t\r\n")).endswith(F.lit(last_char))
     return F.when(ok, F.try_parse_json(t))
 
 
