@@ -31,6 +31,7 @@ from eventloom.plans.models import (
 )
 from eventloom.plans.refresh import full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
+from eventloom.sources.files import read_parquet, spread
 from eventloom.sources.raw import RAW_SCHEMA, RawTable, history_records, quarantine, read_history
 from eventloom.storage import TableStore, new_workspace
 
@@ -52,7 +53,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, "raw_events"))
+    """The raw table, spread over the cluster when it arrives in few
+    partitions: every job parses its JSON."""
+    return read_parquet(spark, table_path(tables_dir, "raw_events"), RAW_SCHEMA, spread_out=True)
 
 
 def events_of(spark: SparkSession, tables_dir: str, keep=("batch_id", "source", "loaded_at")) -> DataFrame:
@@ -317,12 +320,12 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts and devices grouped into connected identities through
     shared events."""
     ev = an.with_real_ids(events_of(spark, tables_dir, keep=()))
-    acc = F.concat(F.lit("a:"), F.col("real_account"))
-    dev = F.concat(F.lit("d:"), F.col("real_device"))
-    nodes = (ev.select(acc.alias("node")).unionByName(ev.select(dev.alias("node")))
+    pairs = ev.select(F.concat(F.lit("a:"), F.col("real_account")).alias("a"),
+                      F.concat(F.lit("d:"), F.col("real_device")).alias("d")).distinct().checkpoint()
+    nodes = (pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("d").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
-    edges = ev.where(F.col("real_account").isNotNull() & F.col("real_device").isNotNull()).select(
-        acc.alias("u"), dev.alias("v")).distinct()
+    edges = pairs.where(F.col("a").isNotNull() & F.col("d").isNotNull()).select(
+        F.col("a").alias("u"), F.col("d").alias("v"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(
@@ -352,22 +355,22 @@ def approx_distinct_devices_per_account(spark, tables_dir):
 def decoded_pages(spark: SparkSession, tables_dir: str, label_prefix: str | None = None) -> DataFrame:
     """The page log decoded once and checkpointed, for jobs that scan it
     several ways."""
-    pages = read(spark, tables_dir, "feed_pages")
+    pages = read_parquet(spark, table_path(tables_dir, "feed_pages"), spread_out=True)
     if label_prefix:
         pages = pages.where(F.col("label").startswith(label_prefix))
     return pg.decode_page_log(pages).checkpoint()
 
 
 def decode_page_envelope(spark, tables_dir):
-    return pg.decode_envelopes(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
+    return pg.decode_envelopes(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
 
 
 def page_rejects(spark, tables_dir):
-    return pg.page_rejects(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
+    return pg.page_rejects(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
 
 
 def api_page_read(spark, tables_dir):
-    return pg.page_reads(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
+    return pg.page_reads(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
 
 
 def api_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    """Both directions of each edge.  Edges are kept oriented (u > v) and
+    distinct, so the union has no repeats."""
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -35,21 +37,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no edge points at a node that has an edge of its own.
+    Edges run from the larger node to the smaller, so this means every
+    component is one star around its smallest node: the fixed point."""
+    heads = edges.select(F.col("u").alias("v")).distinct()
+    return edges.join(heads, "v", "left_semi").isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes``: column ``node``; ``edges``: columns ``u``, ``v`` (undirected,
     node values, comparable).  Returns ``node``, ``component``."""
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
-    e = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
-    prev = None
+    e = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     for _round in range(max_rounds):
         e = _small_star(_large_star(e)).checkpoint()
-        sig = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(2**31 - 1))).alias("h")).first()
-        cur = (sig["n"], sig["h"])
-        if cur == prev:
+        if _is_star_forest(e):
             break
-        prev = cur
     else:
         raise RuntimeError("connected components did not converge")
     # At convergence every non-root node has exactly one edge, to its root.

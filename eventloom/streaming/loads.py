@@ -21,6 +21,7 @@ from eventloom.operators.marks import ntz_literal, passes_mark
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import EVENT_COLUMNS, MODEL_TABLES, core_events
 from eventloom.plans.refresh import DIMENSION_BUILDERS
+from eventloom.sources.files import spread
 from eventloom.storage import TableStore
 
 MARKS_SCHEMA = StructType([StructField("table", StringType()), StructField("mark", TimestampNTZType())])
@@ -137,7 +138,7 @@ def stream_models(stream: DataFrame, store: TableStore, checkpoint: str):
     from eventloom.streaming.sources import run_available
 
     def body(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        df = spread(df).persist()
         try:
             apply_micro_batch(store, df, batch_id)
         finally:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from eventloom.operators.marks import ntz_literal
 from eventloom.plans.models import core_events
+from eventloom.sources.files import spread
 from eventloom.storage import TableStore
 from eventloom.streaming.sources import run_available
 
@@ -45,7 +46,7 @@ def late_split_stream(stream: DataFrame, store: TableStore, out_root: str, check
     def body(df: DataFrame, batch_id: int) -> None:
         row = store.read("mark", MARK_SCHEMA, before=batch_id + 1).first()
         mark0 = row["mark"] if row else None
-        ev = core_events(df, keep=["batch_id", "loaded_at"]).persist()
+        ev = core_events(spread(df), keep=["batch_id", "loaded_at"]).persist()
         per_load = ev.groupBy("batch_id", "loaded_at").agg(F.max("created_at").alias("_lmax"))
         w = Window.orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
         start = ntz_literal(mark0) if mark0 is not None else F.lit(None).cast("timestamp_ntz")
