@@ -29,7 +29,7 @@ from eventloom.plans.models import (
     long_form,
     parse_events,
 )
-from eventloom.plans.refresh import full_refresh, incremental_refresh
+from eventloom.plans.refresh import fact_table, full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
 from eventloom.sources.files import read_parquet, spread
 from eventloom.sources.raw import RAW_SCHEMA, RawTable, history_records, quarantine, read_history
@@ -77,8 +77,9 @@ def map_version(spark: SparkSession, tables_dir: str, version: str) -> DataFrame
 def core_events_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every raw record into the event fact (written as a full refresh)."""
     store = TableStore(spark, new_workspace(spark, "core_events"))
-    store.write("events", core_events(raw_events(spark, tables_dir)))
-    return store.read("events", EVENTS_SCHEMA)
+    fact = fact_table(store)
+    fact.write_full(core_events(raw_events(spark, tables_dir)), fact.next_version())
+    return fact.read()
 
 
 def _dimension_build(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

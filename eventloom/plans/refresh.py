@@ -15,14 +15,13 @@ from eventloom.operators.marks import high_water_mark, passes_mark
 from eventloom.operators.quality import DECLARED_CHECKS, check_violations, quality_report
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import (
-    EVENT_COLUMNS,
     MODEL_TABLES,
     account_to_person_dim,
     core_events,
     device_to_person_dim,
     persons_dim,
 )
-from eventloom.storage import TableStore
+from eventloom.storage import DatePartitionedTable, TableStore
 
 DIMENSION_BUILDERS = {
     "persons": persons_dim,
@@ -31,9 +30,26 @@ DIMENSION_BUILDERS = {
 }
 
 
+def fact_table(store: TableStore) -> DatePartitionedTable:
+    """The event fact: kept by event date, so upserts rewrite only the dates
+    they touch and refreshes past a mark read only recent dates."""
+    return DatePartitionedTable(store, "events", MODEL_TABLES["events"][1])
+
+
 def read_models(store: TableStore) -> dict[str, DataFrame]:
     """The current version of each model table."""
-    return {name: store.read(name, schema) for name, (_, schema) in MODEL_TABLES.items()}
+    out = {"events": fact_table(store).read()}
+    for name, (_, schema) in MODEL_TABLES.items():
+        if name != "events":
+            out[name] = store.read(name, schema)
+    return out
+
+
+def fact_since(store: TableStore, mark, before: int | None = None) -> DataFrame:
+    """Fact rows past ``mark`` (all rows when it is None), reading only the
+    dates that can hold them."""
+    since = None if mark is None else mark.date().isoformat()
+    return fact_table(store).read(before=before, since=since).where(passes_mark(mark))
 
 
 @dataclass
@@ -46,8 +62,9 @@ def full_refresh(raw: DataFrame, store: TableStore, run_checks: bool = True) ->
     """Rebuild the fact from ``raw``, then each identity table from the
     stored fact, each replacing the table in full; then run the declared
     checks, write the report and the violating rows of failing checks."""
-    store.write("events", core_events(raw))
-    events = store.read("events", MODEL_TABLES["events"][1])
+    fact = fact_table(store)
+    fact.write_full(core_events(raw), fact.next_version())
+    events = fact.read()
     for name, build in DIMENSION_BUILDERS.items():
         store.write(name, build(events))
     tables = read_models(store)
@@ -63,13 +80,12 @@ def full_refresh(raw: DataFrame, store: TableStore, run_checks: bool = True) ->
 def refresh_fact(raw: DataFrame, store: TableStore) -> bool:
     """Upsert raw events past the fact's mark into the fact; False when
     nothing passed the mark and the fact was left as it was."""
-    schema = MODEL_TABLES["events"][1]
-    target = store.read("events", schema)
-    mark = high_water_mark(target)
+    fact = fact_table(store)
+    mark = high_water_mark(fact.read())
     new = core_events(raw).where(passes_mark(mark))
     if new.isEmpty():
         return False
-    store.write("events", upsert_delete_insert(target, new, "event_id").select(*EVENT_COLUMNS))
+    fact.upsert(new, "event_id", fact.next_version())
     return True
 
 
@@ -83,8 +99,7 @@ def refresh_dimension(name: str, store: TableStore) -> bool:
     key, schema = MODEL_TABLES[name]
     target = store.read(name, schema)
     mark = high_water_mark(target)
-    events = store.read("events", MODEL_TABLES["events"][1]).where(passes_mark(mark))
-    latest = DIMENSION_BUILDERS[name](events)
+    latest = DIMENSION_BUILDERS[name](fact_since(store, mark))
     if latest.isEmpty():
         return False
     store.write(name, upsert_delete_insert(target, latest, key).select(*schema.fieldNames()))

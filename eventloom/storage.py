@@ -94,3 +94,123 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name, version))
         return version
+
+
+NULL_DATE = "none"
+
+
+class DatePartitionedTable:
+    """A table kept as one folder per date, where a version is a manifest
+    naming the folder that holds each date.
+
+    An upsert rewrites only the dates it touches: those of the new rows and
+    those holding rows it replaces.  Every other date keeps its folder from
+    the previous version, so the cost of a refresh follows the new data,
+    not the table.  The manifest is written last; a version without one is
+    invisible, and writing a version again replaces it.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: StructType, date_col: str = "created_at"):
+        from pyspark.sql import functions as F
+
+        self.store = store
+        self.spark = store.spark
+        self.name = name
+        self.schema = schema
+        self.date_expr = F.coalesce(F.to_date(F.col(date_col)).cast("string"), F.lit(NULL_DATE))
+
+    def _manifest_dir(self, version: int) -> str:
+        return f"{self.store.root}/{self.name}/_manifests/v={version:010d}"
+
+    def _data_dir(self, version: int) -> str:
+        return f"{self.store.root}/{self.name}/data/v={version:010d}"
+
+    def versions(self) -> list[int]:
+        fs, p = _fs(self.spark, f"{self.store.root}/{self.name}/_manifests")
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            leaf = st.getPath().getName()
+            if leaf.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append(int(leaf[2:]))
+        return sorted(out)
+
+    def manifest(self, before: int | None = None) -> dict[str, str]:
+        """date -> folder, for the newest version (below ``before``)."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return {}
+        rows = self.spark.read.schema("date string, path string").json(self._manifest_dir(vs[-1])).collect()
+        return {r["date"]: r["path"] for r in rows}
+
+    def read(self, before: int | None = None, since: str | None = None) -> DataFrame:
+        """The table (below version ``before``); with ``since``, only dates
+        on or after it (and no undated rows)."""
+        man = self.manifest(before)
+        if not man and self.name in self.store.bases:
+            return self.spark.read.schema(self.schema).parquet(self.store.bases[self.name])
+        paths = [p for d, p in sorted(man.items()) if since is None or (d != NULL_DATE and d >= since)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _commit(self, man: dict[str, str], version: int) -> None:
+        rows = sorted(man.items())
+        (self.spark.createDataFrame(rows, "date string, path string").coalesce(1)
+         .write.mode("overwrite").json(self._manifest_dir(version)))
+
+    def _write_dates(self, df: DataFrame, version: int) -> dict[str, str]:
+        """Write ``df`` as one folder per date under the version's data
+        folder; returns date -> folder for the dates written."""
+        from pyspark.sql import functions as F
+
+        out = self._data_dir(version)
+        cols = self.schema.fieldNames()
+        tagged = df.select(*cols, self.date_expr.alias("_date"))
+        # Range partitioning on (date, row hash) keeps each task to a few
+        # dates and splits a busy date over several tasks.
+        (tagged.repartitionByRange("_date", F.xxhash64(*cols)).write.mode("overwrite")
+         .partitionBy("_date").parquet(out))
+        fs, p = _fs(self.spark, out)
+        found = {}
+        for st in fs.listStatus(p):
+            leaf = st.getPath().getName()
+            if st.isDirectory() and leaf.startswith("_date="):
+                found[leaf[len("_date="):]] = st.getPath().toString()
+        return found
+
+    def next_version(self) -> int:
+        vs = self.versions()
+        return vs[-1] + 1 if vs else 0
+
+    def write_full(self, df: DataFrame, version: int) -> None:
+        """Replace the whole table."""
+        self._commit(self._write_dates(df, version), version)
+
+    def upsert(self, new: DataFrame, key: str, version: int) -> None:
+        """Delete rows whose ``key`` equals a key of ``new`` (null never
+        matches), then add all of ``new``; only touched dates are rewritten."""
+        from pyspark.sql import functions as F
+
+        man = self.manifest(before=version)
+        current = self.read(before=version)
+        keys = new.select(key).where(F.col(key).isNotNull()).distinct()
+        if not man:
+            rewritten = current.join(keys, key, "left_anti").unionByName(new.select(*self.schema.fieldNames()))
+            self._commit(self._write_dates(rewritten, version), version)
+            return
+        hit = (current.join(keys, key, "left_semi").select(self.date_expr.alias("d")).distinct()
+               .unionByName(new.select(self.date_expr.alias("d")).distinct()).distinct())
+        touched = sorted({r["d"] for r in hit.collect()})
+        if not touched:
+            self._commit(man, version)
+            return
+        old = [man[d] for d in touched if d in man]
+        base = (self.spark.read.schema(self.schema).parquet(*old) if old
+                else self.spark.createDataFrame([], self.schema))
+        rewritten = base.join(keys, key, "left_anti").unionByName(new.select(*self.schema.fieldNames()))
+        written = self._write_dates(rewritten, version)
+        merged = {d: p for d, p in man.items() if d not in touched}
+        merged.update(written)
+        self._commit(merged, version)

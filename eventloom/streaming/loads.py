@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from eventloom.operators.marks import ntz_literal, passes_mark
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import EVENT_COLUMNS, MODEL_TABLES, core_events
-from eventloom.plans.refresh import DIMENSION_BUILDERS
+from eventloom.plans.refresh import DIMENSION_BUILDERS, fact_since, fact_table
 from eventloom.sources.files import spread
 from eventloom.storage import TableStore
 
@@ -63,22 +63,22 @@ def apply_one_load(store: TableStore, rows: DataFrame, version: int) -> None:
     Reads the state before ``version``; the identity tables are fed from
     the fact as just stored."""
     marks = _marks(store, version)
-    fact = store.read("events", MODEL_TABLES["events"][1], before=version)
     new = core_events(rows).where(passes_mark(marks["events"]))
-    store.write("events", upsert_delete_insert(fact, new, "event_id").select(*EVENT_COLUMNS), version)
-    fact = store.read("events", MODEL_TABLES["events"][1], before=version + 1)
+    fact_table(store).upsert(new, "event_id", version)
     marks["events"] = _later(marks["events"], _max_time(new))
     for name, build in DIMENSION_BUILDERS.items():
         key, schema = MODEL_TABLES[name]
         target = store.read(name, schema, before=version)
-        latest = build(fact.where(passes_mark(marks[name])))
+        latest = build(fact_since(store, marks[name], before=version + 1))
         store.write(name, upsert_delete_insert(target, latest, key).select(*schema.fieldNames()), version)
         marks[name] = _later(marks[name], _max_time(latest))
     _write_marks(store, marks, version)
 
 
-def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> None:
-    """Apply several loads at once when the tables' marks are in sync.
+def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> bool:
+    """Apply several loads at once when the tables' marks are in sync, or
+    when all tables are empty and the first load holds an event time.
+    Returns False, writing nothing, when neither holds.
 
     For load j the fact's mark is the newest time of the state and of all
     earlier loads, a running max over a small per-load table; a load's
@@ -91,14 +91,21 @@ def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> Non
     m0 = marks["events"]
     ev = core_events(rows, keep=["batch_id", "loaded_at"])
     per_load = ev.groupBy("batch_id", "loaded_at").agg(F.max("created_at").alias("_lmax"))
+    if not _in_sync(marks):
+        empty = all(v is None for v in marks.values()) and all(
+            store.current_version(n, before=version) is None for n in MODEL_TABLES)
+        first = per_load.orderBy("loaded_at", "batch_id").select("_lmax").first()
+        if not (empty and first is not None and first["_lmax"] is not None):
+            return False
     w = Window.orderBy("loaded_at", "batch_id")
+    start = ntz_literal(m0) if m0 is not None else F.lit(None).cast("timestamp_ntz")
     prev = per_load.select(
         "batch_id",
-        F.greatest(ntz_literal(m0), F.max("_lmax").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_prev"),
+        F.greatest(start, F.max("_lmax").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_prev"),
         F.row_number().over(w).alias("_order"),
     )
     accepted = (ev.join(F.broadcast(prev), "batch_id")
-                .where(F.col("created_at") > F.col("_prev")))
+                .where(F.col("_prev").isNull() | (F.col("created_at") > F.col("_prev"))))
     store.write("accepted", accepted.select(*EVENT_COLUMNS, "_order"), version)
     accepted = store.read("accepted", StructType(MODEL_TABLES["events"][1].fields + [
         StructField("_order", accepted.schema["_order"].dataType)]), before=version + 1)
@@ -106,8 +113,7 @@ def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> Non
             .agg(F.max("_order").alias("_last")))
     kept = (accepted.join(last, "event_id", "left")
             .where(F.col("_last").isNull() | (F.col("_order") == F.col("_last"))).select(*EVENT_COLUMNS))
-    fact = store.read("events", MODEL_TABLES["events"][1], before=version)
-    store.write("events", upsert_delete_insert(fact, kept, "event_id").select(*EVENT_COLUMNS), version)
+    fact_table(store).upsert(kept, "event_id", version)
     new_mark = _later(m0, _max_time(accepted))
     for name, build in DIMENSION_BUILDERS.items():
         key, schema = MODEL_TABLES[name]
@@ -115,6 +121,7 @@ def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> Non
         latest = build(accepted.select(*EVENT_COLUMNS))
         store.write(name, upsert_delete_insert(target, latest, key).select(*schema.fieldNames()), version)
     _write_marks(store, {n: new_mark for n in MODEL_TABLES}, version)
+    return True
 
 
 def apply_micro_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
@@ -124,9 +131,8 @@ def apply_micro_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
     base = (batch_id + 1) * STEPS_PER_BATCH
     step = 0
     for i, (_, load) in enumerate(loads):
-        if _in_sync(_marks(store, base + step)):
-            rest = [b for _, b in loads[i:]]
-            apply_loads_in_sync(store, batch.where(F.col("batch_id").isin(rest)), base + step)
+        rest = [b for _, b in loads[i:]]
+        if apply_loads_in_sync(store, batch.where(F.col("batch_id").isin(rest)), base + step):
             return
         apply_one_load(store, batch.where(F.col("batch_id") == load), base + step)
         step += 1

@@ -2,6 +2,11 @@
 
 from eventloom import catalog as c
 from eventloom.plans.models import account_to_person_dim, core_events, persons_dim
+from eventloom.sources.raw import RAW_SCHEMA
+
+
+def _raw(spark, tables):
+    return spark.read.schema(RAW_SCHEMA).parquet(c.table_path(tables, "raw_events"))
 
 
 def _plan(df):
@@ -9,13 +14,13 @@ def _plan(df):
 
 
 def test_core_events_needs_no_shuffle_and_no_python(spark, sf001):
-    plan = _plan(core_events(c.raw_events(spark, sf001)))
+    plan = _plan(core_events(_raw(spark, sf001)))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_dimensions_shuffle_once(spark, sf001):
-    ev = core_events(c.raw_events(spark, sf001))
+    ev = core_events(_raw(spark, sf001))
     for df in (persons_dim(ev), account_to_person_dim(ev)):
         plan = _plan(df)
         assert plan.count("Exchange hashpartitioning") == 1
@@ -23,5 +28,5 @@ def test_dimensions_shuffle_once(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(core_events(c.raw_events(spark, sf001)).select("event_id"))
+    plan = _plan(core_events(_raw(spark, sf001)).select("event_id"))
     assert "ReadSchema: struct<raw_events:string>" in plan
