@@ -33,7 +33,7 @@ from eventloom.plans.refresh import fact_table, full_refresh, incremental_refres
 from eventloom.sources import pages as pg
 from eventloom.sources.files import read_parquet, spread
 from eventloom.sources.raw import RAW_SCHEMA, RawTable, history_records, quarantine, read_history
-from eventloom.storage import TableStore, new_workspace
+from eventloom.storage import TableStore, checkpoint, new_workspace
 
 TARGETS = {
     "events": "events_target",
@@ -322,7 +322,8 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared events."""
     ev = an.with_real_ids(events_of(spark, tables_dir, keep=()))
     pairs = ev.select(F.concat(F.lit("a:"), F.col("real_account")).alias("a"),
-                      F.concat(F.lit("d:"), F.col("real_device")).alias("d")).distinct().checkpoint()
+                      F.concat(F.lit("d:"), F.col("real_device")).alias("d")).distinct()
+    pairs = checkpoint(pairs)
     nodes = (pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("d").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
     edges = pairs.where(F.col("a").isNotNull() & F.col("d").isNotNull()).select(
@@ -359,7 +360,7 @@ def decoded_pages(spark: SparkSession, tables_dir: str, label_prefix: str | None
     pages = read_parquet(spark, table_path(tables_dir, "feed_pages"), spread_out=True)
     if label_prefix:
         pages = pages.where(F.col("label").startswith(label_prefix))
-    return pg.decode_page_log(pages).checkpoint()
+    return checkpoint(pg.decode_page_log(pages))
 
 
 def decode_page_envelope(spark, tables_dir):

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.storage import checkpoint
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Both directions of each edge.  Edges are kept oriented (u > v) and
@@ -51,9 +53,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes``: column ``node``; ``edges``: columns ``u``, ``v`` (undirected,
     node values, comparable).  Returns ``node``, ``component``."""
     e = edges.select("u", "v").where(F.col("u") != F.col("v"))
-    e = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    e = checkpoint(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     for _round in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = checkpoint(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
     else:

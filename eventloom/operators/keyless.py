@@ -17,9 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.storage import checkpoint
+
 
 def _with_ids(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+    return checkpoint(df.withColumn(name, F.monotonically_increasing_id()))
 
 
 def candidate_columns(a: DataFrame, b: DataFrame, limit: int = 5) -> list[str]:
@@ -59,8 +61,8 @@ def match_rows_keyless(a: DataFrame, b: DataFrame, columns: Sequence[str] | None
         pairs = (ca.where(F.col("_na") == 1).join(cb.where(F.col("_nb") == 1), "_k")
                  .select("_ida", "_idb", F.array(*[F.lit(c) for c in subset]).alias("matched_on")))
         matched.append(pairs)
-        ua = ua.join(pairs.select("_ida"), "_ida", "left_anti").checkpoint()
-        ub = ub.join(pairs.select("_idb"), "_idb", "left_anti").checkpoint()
+        ua = checkpoint(ua.join(pairs.select("_ida"), "_ida", "left_anti"))
+        ub = checkpoint(ub.join(pairs.select("_idb"), "_idb", "left_anti"))
     if not matched:
         return ra.sparkSession.createDataFrame(
             [], f"a_row struct<{','.join(f'`{c}`:string' for c in a_cols)}>, "

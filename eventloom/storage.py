@@ -19,14 +19,18 @@ from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for job state: ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) is used and registered as the
+    checkpoint directory, so ``DataFrame.checkpoint`` works too."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        base = f"{warehouse}/_eventloom_checkpoints"
+        spark.sparkContext.setCheckpointDir(base)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
@@ -214,3 +218,10 @@ class DatePartitionedTable:
         merged = {d: p for d, p in man.items() if d not in touched}
         merged.update(written)
         self._commit(merged, version)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder: computes ``df`` once,
+    stores it and cuts its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from eventloom.sources import pages as pg
 from eventloom.sources.raw import RawTable, load_time
-from eventloom.storage import TableStore
+from eventloom.storage import TableStore, checkpoint
 from eventloom.streaming.sources import run_available
 
 RELEASED_SCHEMA = StructType([StructField("label", StringType())])
@@ -39,7 +39,7 @@ def feed_ingest_stream(stream: DataFrame, store: TableStore, raw: RawTable, chec
         next_id = nxt["next_batch_id"] if nxt else raw.next_batch_id()
         pages = (spark.read.schema(df.schema).parquet(page_log)
                  .join(touched, "label", "left_semi").join(released, "label", "left_anti"))
-        decoded = pg.decode_page_log(pages).checkpoint()
+        decoded = checkpoint(pg.decode_page_log(pages))
         done = pg.scan_sessions(decoded).where("complete").select("label")
         records = pg.paged_scan(decoded.join(done, "label", "left_semi"))
         store.write("ingested", records.select(F.col("record").alias("raw_events"), "label", "page_number", "pos")
