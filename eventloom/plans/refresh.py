@@ -82,11 +82,16 @@ def refresh_fact(raw: DataFrame, store: TableStore) -> bool:
     nothing passed the mark and the fact was left as it was."""
     fact = fact_table(store)
     mark = high_water_mark(fact.read())
-    new = core_events(raw).where(passes_mark(mark))
-    if new.isEmpty():
-        return False
-    fact.upsert(new, "event_id", fact.next_version())
-    return True
+    # The load's accepted rows are used three times (emptiness, touched
+    # dates, the rewrite); caching them parses the load once.
+    new = core_events(raw).where(passes_mark(mark)).persist()
+    try:
+        if new.isEmpty():
+            return False
+        fact.upsert(new, "event_id", fact.next_version())
+        return True
+    finally:
+        new.unpersist()
 
 
 def refresh_dimension(name: str, store: TableStore) -> bool:

@@ -12,6 +12,7 @@ Layout: ``<root>/<table>/v=<version>/part-*.parquet``.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,17 +137,27 @@ class DatePartitionedTable:
         out = []
         for st in fs.listStatus(p):
             leaf = st.getPath().getName()
-            if leaf.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(leaf[2:]))
+            if leaf.startswith("v=") and leaf.endswith(".json"):
+                out.append(int(leaf[2:-5]))
         return sorted(out)
 
+    def _manifest_file(self, version: int) -> str:
+        return f"{self.store.root}/{self.name}/_manifests/v={version:010d}.json"
+
     def manifest(self, before: int | None = None) -> dict[str, str]:
-        """date -> folder, for the newest version (below ``before``)."""
+        """date -> folder, for the newest version (below ``before``).  The
+        manifest is a small JSON file read on the driver, like a table
+        log, without a Spark job."""
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:
             return {}
-        rows = self.spark.read.schema("date string, path string").json(self._manifest_dir(vs[-1])).collect()
-        return {r["date"]: r["path"] for r in rows}
+        fs, p = _fs(self.spark, self._manifest_file(vs[-1]))
+        stream = fs.open(p)
+        try:
+            data = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(data)
 
     def read(self, before: int | None = None, since: str | None = None) -> DataFrame:
         """The table (below version ``before``); with ``since``, only dates
@@ -160,9 +171,22 @@ class DatePartitionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _commit(self, man: dict[str, str], version: int) -> None:
-        rows = sorted(man.items())
-        (self.spark.createDataFrame(rows, "date string, path string").coalesce(1)
-         .write.mode("overwrite").json(self._manifest_dir(version)))
+        """Publish a version: write its manifest under a temporary name and
+        rename it into place, so readers see all of it or none.  A replayed
+        version finds its manifest already published (replays compute the
+        same one) and drops only its own temporary file."""
+        final = self._manifest_file(version)
+        fs, p = _fs(self.spark, final)
+        tmp = p.suffix(f".tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(man, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(p):
+            fs.delete(tmp, False)
+        else:
+            fs.rename(tmp, p)
 
     def _write_dates(self, df: DataFrame, version: int) -> dict[str, str]:
         """Write ``df`` as one folder per date under the version's data

@@ -23,7 +23,7 @@ RELEASED_SCHEMA = StructType([StructField("label", StringType())])
 NEXT_LOAD_SCHEMA = StructType([StructField("next_batch_id", LongType())])
 
 
-def feed_ingest_stream(stream: DataFrame, store: TableStore, raw: RawTable, checkpoint: str,
+def feed_ingest_stream(stream: DataFrame, store: TableStore, raw: RawTable, checkpoint_dir: str,
                        label_prefix: str = "poll-"):
     """Run the ingest over a stream of page-log rows."""
     spark: SparkSession = store.spark
@@ -54,7 +54,7 @@ def feed_ingest_stream(stream: DataFrame, store: TableStore, raw: RawTable, chec
         store.write("released", released.unionByName(done).distinct(), version)
         store.write("next_load", spark.createDataFrame([(next_id,)], NEXT_LOAD_SCHEMA), version)
 
-    return run_available(stream.writeStream.foreachBatch(body), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(body), checkpoint_dir)
 
 
 def ingested_records(store: TableStore) -> DataFrame:

@@ -63,9 +63,10 @@ def apply_one_load(store: TableStore, rows: DataFrame, version: int) -> None:
     Reads the state before ``version``; the identity tables are fed from
     the fact as just stored."""
     marks = _marks(store, version)
-    new = core_events(rows).where(passes_mark(marks["events"]))
+    new = core_events(rows).where(passes_mark(marks["events"])).persist()
     fact_table(store).upsert(new, "event_id", version)
     marks["events"] = _later(marks["events"], _max_time(new))
+    new.unpersist()
     for name, build in DIMENSION_BUILDERS.items():
         key, schema = MODEL_TABLES[name]
         target = store.read(name, schema, before=version)
