@@ -191,14 +191,13 @@ class DatePartitionedTable:
     def _write_dates(self, df: DataFrame, version: int) -> dict[str, str]:
         """Write ``df`` as one folder per date under the version's data
         folder; returns date -> folder for the dates written."""
-        from pyspark.sql import functions as F
-
         out = self._data_dir(version)
         cols = self.schema.fieldNames()
         tagged = df.select(*cols, self.date_expr.alias("_date"))
-        # Range partitioning on (date, row hash) keeps each task to a few
-        # dates and splits a busy date over several tasks.
-        (tagged.repartitionByRange("_date", F.xxhash64(*cols)).write.mode("overwrite")
+        # REBALANCE groups rows by date without a sampling pass over the
+        # input; adaptive execution splits a busy date over several tasks
+        # and merges small ones, so files stay few and evenly sized.
+        (tagged.hint("rebalance", "_date").write.mode("overwrite")
          .partitionBy("_date").parquet(out))
         fs, p = _fs(self.spark, out)
         found = {}
