@@ -32,7 +32,14 @@ from eventloom.plans.models import (
 from eventloom.plans.refresh import fact_table, full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
 from eventloom.sources.files import read_parquet, spread
-from eventloom.sources.raw import RAW_SCHEMA, RawTable, history_records, quarantine, read_history
+from eventloom.sources.raw import (
+    RAW_SCHEMA,
+    RawTable,
+    history_records,
+    quarantine,
+    read_history,
+    unreadable_files,
+)
 from eventloom.storage import TableStore, checkpoint, new_workspace
 
 TARGETS = {
@@ -235,8 +242,9 @@ def history_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the older history file into the raw table as one new load."""
     ws = new_workspace(spark, "history_load")
     raw = RawTable(spark, table_path(tables_dir, "raw_events"), f"{ws}/raw")
-    history = read_history(spark, table_path(tables_dir, "event_history"))
-    return raw.append(history_records(history), "history")
+    path = table_path(tables_dir, "event_history")
+    TableStore(spark, f"{ws}/reports").write("unreadable_files", unreadable_files(spark, path))
+    return raw.append(history_records(read_history(spark, path)), "history")
 
 
 def load_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,9 +68,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
     """Files under ``path`` that gave no rows when read as history: corrupt,
     not Parquet, or empty.  ``file`` column."""
+    def norm(c):
+        # Local paths come back as file:/x from listings and file:///x from scans.
+        return F.regexp_replace(c, "^file:/+", "file:/")
+
     listed = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"))
-    seen = read_history(spark, path).select(F.input_file_name().alias("file")).distinct()
-    return listed.join(seen, "file", "left_anti")
+    seen = read_history(spark, path).select(norm(F.input_file_name()).alias("_f")).distinct()
+    return listed.join(seen, norm(F.col("file")) == F.col("_f"), "left_anti")
 
 
 def load_time() -> dt.datetime:
