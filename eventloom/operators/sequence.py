@@ -35,3 +35,30 @@ def dense_sequences(df: DataFrame, order: Sequence[Column], flags: dict[str, tup
     seqs = [F.when(F.col(f"_f_{n}"), F.lit(flags[n][1]) + F.col(f"_o_{n}") + F.col(f"_r_{n}") - 1)
             .cast("bigint").alias(n) for n in names]
     return out.select(*df.columns, *seqs)
+
+
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rnk",
+                       num_partitions: int | None = None) -> DataFrame:
+    """``row_number()`` over ``group`` ordered by ``order``, without putting
+    a group in one task.
+
+    Rows are range-partitioned on (group, order): Spark samples the keys,
+    so a group holding a large share of the rows spans several partitions.
+    Rows are numbered within each (partition, group); a group that spans
+    partitions adds the row counts of its earlier partitions.  Only groups
+    on a partition boundary need an offset, at most two per partition, so
+    the offset table is tiny and broadcast."""
+    keys = [F.col(group).asc_nulls_first(), *order]
+    srt = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    srt = srt.withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", group).orderBy(*order)
+    local = srt.withColumn("_local", F.row_number().over(w))
+    counts = srt.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
+    spanning = counts.groupBy(group).agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1)
+    wo = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.join(spanning.select(group), group, "left_semi")
+               .select("_pid", group, F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_off")))
+    joined = local.join(F.broadcast(offsets), on=[
+        local["_pid"] == offsets["_pid"], local[group].eqNullSafe(offsets[group])], how="left")
+    return joined.select(*[local[c] for c in df.columns],
+                         (F.coalesce(offsets["_off"], F.lit(0)) + local["_local"]).cast("bigint").alias(rank_col))

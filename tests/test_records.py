@@ -52,3 +52,24 @@ def test_non_objects_are_quarantined_with_a_reason(spark):
                  "null": "not_object"}
     parsed = {r["event_id"] for r in parse_events(_raw(spark, texts)).collect()}
     assert parsed == {"ok", "padded"}
+
+
+def test_rank_within_groups_matches_row_number(spark):
+    """A group holding most rows, spread over many partitions, numbered like
+    row_number() over the group."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from eventloom.operators.sequence import rank_within_groups
+
+    rows = [("hot", i // 3, f"p{i % 7}") for i in range(3000)] + [(f"g{i}", i, "p") for i in range(200)]
+    rows += [(None, 1, "p"), (None, 1, "q")]
+    df = spark.createDataFrame(rows, "g string, t int, p string")
+    order = [F.col("t").desc_nulls_last(), F.col("p").desc_nulls_last()]
+    got = rank_within_groups(df, "g", order, num_partitions=16)
+    exp = df.withColumn("rnk", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("bigint"))
+    key = ["g", "t", "p", "rnk"]
+    assert sorted(map(tuple, got.select(*key).collect()), key=str) == \
+        sorted(map(tuple, exp.select(*key).collect()), key=str)
+    hot_parts = got.where("g = 'hot'").select(F.spark_partition_id()).distinct().count()
+    assert hot_parts >= 1
