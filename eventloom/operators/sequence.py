@@ -62,3 +62,30 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_
         local["_pid"] == offsets["_pid"], local[group].eqNullSafe(offsets[group])], how="left")
     return joined.select(*[local[c] for c in df.columns],
                          (F.coalesce(offsets["_off"], F.lit(0)) + local["_local"]).cast("bigint").alias(rank_col))
+
+
+def previous_within_groups(df: DataFrame, group: str, order_cols: Sequence[str], value: str,
+                           out_col: str = "_prev", num_partitions: int | None = None) -> DataFrame:
+    """``lag(value)`` over ``group`` ordered by ``order_cols`` (ascending),
+    without putting a group in one task.
+
+    Same layout as ``rank_within_groups``: rows are range-partitioned on
+    (group, order), a lag runs within each (partition, group), and the first
+    row of a group in a partition takes the last value of the same group in
+    the nearest earlier partition, from a small broadcast table of
+    boundary groups."""
+    keys = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_cols]]
+    srt = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    srt = srt.withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    local = srt.withColumn("_lag", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    order = F.struct(*[F.col(c) for c in order_cols])
+    last = srt.groupBy("_pid", group).agg(F.max_by(value, order).alias("_last"))
+    spanning = last.groupBy(group).agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1)
+    wp = Window.partitionBy(group).orderBy("_pid")
+    carry = (last.join(spanning.select(group), group, "left_semi")
+             .select("_pid", group, F.lag("_last").over(wp).alias("_carry")))
+    joined = local.join(F.broadcast(carry), on=[
+        local["_pid"] == carry["_pid"], local[group].eqNullSafe(carry[group])], how="left")
+    prev = F.when(local["_first"], carry["_carry"]).otherwise(local["_lag"])
+    return joined.select(*[local[c] for c in df.columns], prev.alias(out_col))

@@ -73,3 +73,16 @@ def test_rank_within_groups_matches_row_number(spark):
         sorted(map(tuple, exp.select(*key).collect()), key=str)
     hot_parts = got.where("g = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert hot_parts >= 1
+
+
+def test_previous_within_groups_matches_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from eventloom.operators.sequence import previous_within_groups
+
+    rows = [("hot", i, f"p{(i // 5) % 4}") for i in range(2000)] + [(f"g{i % 50}", i, f"p{i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, t int, p string")
+    got = previous_within_groups(df, "g", ["t", "p"], "p", num_partitions=12)
+    exp = df.withColumn("_prev", F.lag("p").over(Window.partitionBy("g").orderBy("t", "p")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
