@@ -248,3 +248,48 @@ def checkpoint(df: DataFrame) -> DataFrame:
     stores it and cuts its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+class SmallState:
+    """Small versioned values (a few marks, counters) kept as JSON files
+    written by the driver, one per version, each published by a rename.
+    Reading ``before=v`` gives the newest value written below ``v``, so a
+    replayed step sees the state it started from."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _file(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}.json"
+
+    def versions(self) -> list[int]:
+        fs, p = _fs(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        return sorted(int(st.getPath().getName()[2:-5]) for st in fs.listStatus(p)
+                      if st.getPath().getName().startswith("v=") and st.getPath().getName().endswith(".json"))
+
+    def read(self, before: int | None = None, default=None):
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return default
+        fs, p = _fs(self.spark, self._file(vs[-1]))
+        stream = fs.open(p)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write(self, value, version: int) -> None:
+        fs, p = _fs(self.spark, self._file(version))
+        tmp = p.suffix(f".tmp-{uuid.uuid4().hex}")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(p):
+            fs.delete(tmp, False)
+        else:
+            fs.rename(tmp, p)

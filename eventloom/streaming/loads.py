@@ -15,28 +15,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
-
 from eventloom.operators.marks import ntz_literal, passes_mark
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import EVENT_COLUMNS, MODEL_TABLES, core_events
 from eventloom.plans.refresh import DIMENSION_BUILDERS, fact_since, fact_table
 from eventloom.sources.files import spread
-from eventloom.storage import TableStore
+from eventloom.storage import SmallState, TableStore
 
-MARKS_SCHEMA = StructType([StructField("table", StringType()), StructField("mark", TimestampNTZType())])
 STEPS_PER_BATCH = 100_000
 
 
 def _marks(store: TableStore, before: int) -> dict[str, dt.datetime | None]:
-    rows = store.read("marks", MARKS_SCHEMA, before=before).collect()
-    found = {r["table"]: r["mark"] for r in rows}
-    return {name: found.get(name) for name in MODEL_TABLES}
+    saved = SmallState(store.spark, f"{store.root}/marks").read(before=before, default={})
+    return {name: (dt.datetime.fromisoformat(saved[name]) if saved.get(name) else None) for name in MODEL_TABLES}
 
 
 def _write_marks(store: TableStore, marks: dict[str, dt.datetime | None], version: int) -> None:
-    rows = [(k, v) for k, v in marks.items()]
-    store.write("marks", store.spark.createDataFrame(rows, MARKS_SCHEMA).coalesce(1), version)
+    value = {k: (v.isoformat() if v is not None else None) for k, v in marks.items()}
+    SmallState(store.spark, f"{store.root}/marks").write(value, version)
 
 
 def _max_time(df: DataFrame) -> dt.datetime | None:
@@ -105,11 +101,11 @@ def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> boo
         F.greatest(start, F.max("_lmax").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("_prev"),
         F.row_number().over(w).alias("_order"),
     )
+    # The accepted rows feed the fact and all three identity tables: cached
+    # for the micro-batch, so the loads are parsed once.
     accepted = (ev.join(F.broadcast(prev), "batch_id")
-                .where(F.col("_prev").isNull() | (F.col("created_at") > F.col("_prev"))))
-    store.write("accepted", accepted.select(*EVENT_COLUMNS, "_order"), version)
-    accepted = store.read("accepted", StructType(MODEL_TABLES["events"][1].fields + [
-        StructField("_order", accepted.schema["_order"].dataType)]), before=version + 1)
+                .where(F.col("_prev").isNull() | (F.col("created_at") > F.col("_prev")))
+                .select(*EVENT_COLUMNS, "_order").persist())
     last = (accepted.where(F.col("event_id").isNotNull()).groupBy("event_id")
             .agg(F.max("_order").alias("_last")))
     kept = (accepted.join(last, "event_id", "left")
@@ -122,6 +118,7 @@ def apply_loads_in_sync(store: TableStore, rows: DataFrame, version: int) -> boo
         latest = build(accepted.select(*EVENT_COLUMNS))
         store.write(name, upsert_delete_insert(target, latest, key).select(*schema.fieldNames()), version)
     _write_marks(store, {n: new_mark for n in MODEL_TABLES}, version)
+    accepted.unpersist()
     return True
 
 
