@@ -52,10 +52,12 @@ MAP_VALUES = ["person_id", "created_at", "device_count", "confidence", "note"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of input table ``name``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Input table ``name``."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -71,11 +73,13 @@ def events_of(spark: SparkSession, tables_dir: str, keep=("batch_id", "source",
 
 
 def targets(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four model targets left by an earlier run."""
     return {name: spark.read.schema(MODEL_TABLES[name][1]).parquet(table_path(tables_dir, t))
             for name, t in TARGETS.items()}
 
 
 def map_version(spark: SparkSession, tables_dir: str, version: str) -> DataFrame:
+    """One snapshot of the account map (parent, local or remote)."""
     return read(spark, tables_dir, "map_versions").where(F.col("version") == version).drop("version")
 
 
@@ -248,22 +252,27 @@ def history_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load: rows, unreadable rows, event time range, null times, lag and late rows."""
     return pr.load_batch_profile(raw_events(spark, tables_dir))
 
 
 def created_at_parse_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per load source and form of created_at."""
     return pr.created_at_parse_outcomes(raw_events(spark, tables_dir))
 
 
 def raw_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every top-level record key with each JSON type it carries."""
     return pr.raw_key_profile(raw_events(spark, tables_dir))
 
 
 def raw_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw texts landed more than once, with copies and loads."""
     return pr.raw_exact_duplicates(raw_events(spark, tables_dir))
 
 
 def event_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event ids delivered with more than one content."""
     return an.event_id_conflicts(events_of(spark, tables_dir))
 
 
@@ -290,38 +299,47 @@ def sequence_ids(spark: SparkSession, tables_dir: str, start_account: int = 1, s
 # ---------------------------------------------------------------- analytics
 
 def shared_devices(spark, tables_dir):
+    """Devices used by two or more real accounts."""
     return an.shared_devices(events_of(spark, tables_dir))
 
 
 def devices_per_account_histogram(spark, tables_dir):
+    """How many accounts use 0, 1, 2, ... distinct devices."""
     return an.devices_per_account_histogram(events_of(spark, tables_dir))
 
 
 def daily_active_persons(spark, tables_dir):
+    """Per day: distinct persons, distinct real accounts, events."""
     return an.daily_active_persons(events_of(spark, tables_dir))
 
 
 def daily_event_counts(spark, tables_dir):
+    """Per day and load source: events, distinct ids, missing accounts and devices."""
     return an.daily_event_counts(events_of(spark, tables_dir))
 
 
 def feed_history_overlap(spark, tables_dir):
+    """Events delivered by both the history load and the feed, and whether copies agree."""
     return an.feed_history_overlap(events_of(spark, tables_dir))
 
 
 def top_accounts(spark, tables_dir):
+    """The twenty accounts with the most events, with devices and persons."""
     return an.top_accounts(events_of(spark, tables_dir))
 
 
 def person_id_collisions(spark, tables_dir):
+    """Person keys produced by more than one (account, device) pair."""
     return an.person_id_collisions(events_of(spark, tables_dir))
 
 
 def account_person_changes(spark, tables_dir):
+    """Every change of the person seen on each account."""
     return an.account_person_changes(events_of(spark, tables_dir))
 
 
 def account_recency_rank(spark, tables_dir):
+    """Each account's events numbered newest first."""
     return an.account_recency_rank(events_of(spark, tables_dir))
 
 
@@ -345,18 +363,22 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_persons(spark, tables_dir):
+    """Per day: events and an estimate of distinct persons (HLL++, small days exact)."""
     return sk.approx_daily_distinct(events_of(spark, tables_dir, keep=()), "person_id")
 
 
 def approx_account_event_quantiles(spark, tables_dir):
+    """Accounts, max and approximate quantiles of events per account."""
     return sk.approx_count_quantiles(sk.per_account_counts(events_of(spark, tables_dir, keep=())))
 
 
 def heavy_hitter_accounts(spark, tables_dir):
+    """Accounts holding at least one percent of all events."""
     return sk.heavy_hitters(events_of(spark, tables_dir, keep=()))
 
 
 def approx_distinct_devices_per_account(spark, tables_dir):
+    """Per account: events and distinct devices."""
     return sk.distinct_devices_per_account(events_of(spark, tables_dir, keep=()))
 
 
@@ -372,14 +394,17 @@ def decoded_pages(spark: SparkSession, tables_dir: str, label_prefix: str | None
 
 
 def decode_page_envelope(spark, tables_dir):
+    """Every record of every successful page, retries included."""
     return pg.decode_envelopes(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
 
 
 def page_rejects(spark, tables_dir):
+    """Responses that yield no records, with the reason (end page included)."""
     return pg.page_rejects(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
 
 
 def api_page_read(spark, tables_dir):
+    """Per requested page: attempts, latest status, usable, records."""
     return pg.page_reads(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
 
 
@@ -393,10 +418,12 @@ def api_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_time_range_scan(spark, tables_dir):
+    """Records of bounded sessions inside the bounds they requested."""
     return pg.time_range_scan(decoded_pages(spark, tables_dir))
 
 
 def feed_scan_completeness(spark, tables_dir):
+    """Per session: attempts, pages, failures, whether the scan reached its end."""
     return pg.scan_completeness(decoded_pages(spark, tables_dir))
 
 
@@ -418,16 +445,19 @@ def feed_poll_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reconciliation
 
 def diff_rows(spark, tables_dir):
+    """Keys inserted, deleted, updated or duplicated between parent and local."""
     return rc.diff_rows(map_version(spark, tables_dir, "parent"), map_version(spark, tables_dir, "local"),
                         "account_id", MAP_VALUES)
 
 
 def diff_cells(spark, tables_dir):
+    """Old and new value of every changed cell between parent and local."""
     return rc.diff_cells(map_version(spark, tables_dir, "parent"), map_version(spark, tables_dir, "local"),
                          "account_id", MAP_VALUES)
 
 
 def diff_tolerant(spark, tables_dir):
+    """Diff ignoring case, surrounding white space and tiny numeric changes."""
     return rc.diff_tolerant(map_version(spark, tables_dir, "parent"), map_version(spark, tables_dir, "local"),
                             "account_id", MAP_VALUES)
 
@@ -443,6 +473,7 @@ def diff_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diff_summary(spark, tables_dir):
+    """Row and column counts of the parent-to-local diff in one row."""
     return rc.diff_summary(map_version(spark, tables_dir, "parent"), map_version(spark, tables_dir, "local"),
                            "account_id", MAP_VALUES)
 
@@ -469,6 +500,7 @@ def merge_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_conflicts(spark, tables_dir):
+    """Cells local and remote changed to different values."""
     p, l, r = (map_version(spark, tables_dir, v) for v in ("parent", "local", "remote"))
     return rc.merge_conflicts(p, l, r, "account_id", MAP_VALUES)
 
