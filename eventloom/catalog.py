@@ -23,7 +23,6 @@ from eventloom.plans import analytics as an
 from eventloom.plans import profiles as pr
 from eventloom.plans.models import (
     ACCOUNTS_SCHEMA,
-    EVENTS_SCHEMA,
     MODEL_TABLES,
     core_events,
     long_form,

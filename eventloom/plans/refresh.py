@@ -9,10 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventloom.operators.marks import high_water_mark, passes_mark
-from eventloom.operators.quality import DECLARED_CHECKS, check_violations, quality_report
+from eventloom.operators.quality import check_violations, quality_report
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import (
     MODEL_TABLES,
