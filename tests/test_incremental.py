@@ -13,6 +13,8 @@ from eventloom.storage import TableStore
 
 T0 = 1704067200  # 2024-01-01 00:00:00 UTC
 
+# Made-up events for the test: (event_id, account_id, device_id, seconds after T0).
+
 BATCH1 = [("e1", "a1", "d1", 10), ("e2", "a1", "d2", 20), ("e3", "a1", "d3", 20), ("e4", None, "d1", 30),
           ("e5", "a2", None, 40), ("e6", "a3", "d4", 50), ("e6", "a3", "d4", 50)]
 BATCH2 = [("e7", "a4", "d5", 45), ("e8", "a4", "d5", 50), ("e5", "a5", "d6", 60), ("e9", "a1", "d1", 70)]

@@ -190,7 +190,7 @@ def test_merge_three_way_and_conflicts(spark, tables):
 
 def test_merge_rules_on_small_rows(spark):
     """The six merge cases: one side changed, both the same, a conflict, a
-    delete against an edit, and an insert."""
+    delete against an edit, and an insert (made-up rows)."""
     schema = "k string, v string"
     parent = spark.createDataFrame([("1", "x"), ("2", "x"), ("3", "x"), ("4", "x"), ("5", "x")], schema)
     local = spark.createDataFrame([("1", "x"), ("2", "y"), ("3", "y"), ("4", "y")], schema)

@@ -14,6 +14,7 @@ def _raw(spark, texts):
 
 
 def test_fields_are_read_by_type_and_case(spark):
+    # Made-up event records for the test, one per JSON form.
     texts = [
         '{"event_id": "e1", "account_id": "a1", "device_id": "d1", "created_at": %d}' % (NS + 1999),
         '{"event_id": 42, "Account_ID": "A", "device_id": "", "created_at": "%d"}' % NS,
@@ -37,6 +38,7 @@ def test_fields_are_read_by_type_and_case(spark):
 
 
 def test_missing_event_id_placeholder_follows_the_text(spark):
+    # Made-up records for the test.
     texts = ['{"created_at": 1}', '{"created_at": 1}', '{"created_at": 2}']
     rows = parse_events(_raw(spark, texts)).collect()
     ids = [r["cov_account_id"] for r in rows]
@@ -44,6 +46,7 @@ def test_missing_event_id_placeholder_follows_the_text(spark):
 
 
 def test_non_objects_are_quarantined_with_a_reason(spark):
+    # Made-up raw texts for the test, several deliberately broken.
     texts = ['{"event_id": "ok"}', '{"event_id": "x"', '{"a": 1} junk', '{"a": 1}}', '[1, 2]', '"text"',
              'null', '  {"event_id": "padded"}  \n']
     q = {r["raw_events"]: r["reason"] for r in quarantine(_raw(spark, texts)).collect()}

@@ -7,6 +7,7 @@ from eventloom.sources import text_tables as tt
 
 
 def test_delimited_quotes_nulls_and_line_breaks():
+    # Made-up file content for the test.
     text = 'a,b,c\r\n"x, y","say ""hi""",NULL\n"NULL",,"two\r\nlines"\r\n'
     status, cols, rows = tt.parse_file(text, "csv")
     assert status == "ok" and cols == ["a", "b", "c"]
