@@ -80,7 +80,7 @@ def refresh_fact(raw: DataFrame, store: TableStore) -> bool:
     """Upsert raw events past the fact's mark into the fact; False when
     nothing passed the mark and the fact was left as it was."""
     fact = fact_table(store)
-    mark = high_water_mark(fact.read())
+    mark = fact.max_time("created_at")
     # The load's accepted rows are used three times (emptiness, touched
     # dates, the rewrite); caching them parses the load once.
     new = core_events(raw).where(passes_mark(mark)).persist()

@@ -170,6 +170,20 @@ class DatePartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def max_time(self, col: str = "created_at", before: int | None = None):
+        """Largest non-null ``col`` (the table's dates come from it), read
+        from the newest date folder only instead of the whole table."""
+        from pyspark.sql import functions as F
+
+        man = self.manifest(before)
+        if not man:
+            return self.read(before).agg(F.max(col).alias("m")).first()["m"]
+        dated = sorted(d for d in man if d != NULL_DATE)
+        if not dated:
+            return None
+        newest = self.spark.read.schema(self.schema).parquet(man[dated[-1]])
+        return newest.agg(F.max(col).alias("m")).first()["m"]
+
     def _commit(self, man: dict[str, str], version: int) -> None:
         """Publish a version: write its manifest under a temporary name and
         rename it into place, so readers see all of it or none.  A replayed

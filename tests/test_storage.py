@@ -44,3 +44,13 @@ def test_store_versions_and_idempotent_rewrite(spark):
     assert store.read("t", df.schema).count() == 2
     assert store.read("t", df.schema, before=1).count() == 2
     assert store.versions("t") == [0, 1]
+
+
+def test_mark_reads_the_newest_date_only(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="mark-"))
+    t = DatePartitionedTable(store, "events", EVENTS_SCHEMA)
+    assert t.max_time() is None
+    t.write_full(_rows(spark, [("e1", 3), ("e2", 9), ("e3", None)]), 0)
+    assert t.max_time() == dt.datetime(2024, 1, 9, 12)
+    t.write_full(_rows(spark, [("e3", None)]), 1)
+    assert t.max_time() is None
