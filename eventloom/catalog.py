@@ -327,6 +327,11 @@ def top_accounts(spark, tables_dir):
     return an.top_accounts(events_of(spark, tables_dir))
 
 
+def event_lateness_profile(spark, tables_dir):
+    """Events per load source and how long after their event time they loaded."""
+    return an.event_lateness_profile(events_of(spark, tables_dir))
+
+
 def person_id_collisions(spark, tables_dir):
     """Person keys produced by more than one (account, device) pair."""
     return an.person_id_collisions(events_of(spark, tables_dir))
