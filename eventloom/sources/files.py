@@ -13,8 +13,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     partitions, as any large one does, is returned untouched, so no shuffle
     is added at scale."""
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input layout.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
 
