@@ -153,8 +153,8 @@ def quality_report_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, new_workspace(spark, "quality"))
     store.write("report", q.quality_report(tables))
     report = store.read("report", q.quality_report(tables).schema)
-    for model, column, check in report.where("failures > 0").select("model", "column", "check").collect():
-        store.write(f"violations/{model}.{column}.{check}", q.check_violations(tables, model, column, check))
+    failing = [tuple(r) for r in report.where("failures > 0").select("model", "column", "check").collect()]
+    store.write("violations", q.all_violations(tables, failing))
     return report
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from eventloom.operators.marks import high_water_mark, passes_mark
-from eventloom.operators.quality import check_violations, quality_report
+from eventloom.operators.quality import all_violations, quality_report
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import (
     MODEL_TABLES,
@@ -71,8 +71,8 @@ def full_refresh(raw: DataFrame, store: TableStore, run_checks: bool = True) ->
     if run_checks:
         store.write("quality_report", quality_report(tables))
         report = store.read("quality_report", quality_report(tables).schema)
-        for model, column, check in report.where("failures > 0").select("model", "column", "check").collect():
-            store.write(f"violations/{model}.{column}.{check}", check_violations(tables, model, column, check))
+        failing = [tuple(r) for r in report.where("failures > 0").select("model", "column", "check").collect()]
+        store.write("violations", all_violations(tables, failing))
     return RefreshResult(tables, report)
 
 
