@@ -123,18 +123,3 @@ def check_violations(tables: dict[str, DataFrame], model: str, column: str, chec
         dup = check_unique(df, column).select(column)
         return df.join(dup, on=column, how="left_semi")
     return df.where(not_a_timestamp(df, column))
-
-
-def all_violations(tables: dict[str, DataFrame], failing: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """The violating rows of several checks as one table: model, column,
-    check, row (the row as JSON), so they are written in one job."""
-    parts = [check_violations(tables, m, c, k).select(
-        F.lit(m).alias("model"), F.lit(c).alias("column"), F.lit(k).alias("check"),
-        F.to_json(F.struct("*")).alias("row")) for m, c, k in failing]
-    if not parts:
-        first = next(iter(tables.values()))
-        return first.sparkSession.createDataFrame([], "model string, column string, check string, row string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -87,11 +87,3 @@ def test_empty_target_loads_everything_and_null_times_pass(spark, store):
     incremental_refresh(raw, store)
     _, counts = _state(store)
     assert counts == {"events": 1, "persons": 1, "accounts": 1, "devices": 1}
-
-
-def test_violations_are_written_in_one_table(spark, store):
-    raw = _raw(spark, BATCH1, 1).unionByName(_raw(spark, BATCH2, 2))
-    full_refresh(raw, store)
-    v = store.read("violations", "model string, column string, check string, row string").collect()
-    assert {(r["model"], r["column"], r["check"]) for r in v} == {("events", "event_id", "unique")}
-    assert sorted(json.loads(r["row"])["event_id"] for r in v) == ["e5", "e5", "e6", "e6"]
