@@ -128,6 +128,23 @@ def text_bytes(column: str) -> Column:
     return F.col(column).cast("string").cast("binary")
 
 
+def text_function(make: Callable[[], Callable], kind: str) -> Callable[[Column], Column]:
+    """A column function of a text.  ``make`` runs once in each task and returns
+    the function from one text (bytes or None) to a value of ``kind``."""
+
+    @F.arrow_udf(kind)
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        one = make()
+        for part in parts:
+            yield pa.array([one(x.as_py()) for x in part], type=arrow)
+
+    from pyspark.sql.pandas.types import to_arrow_type
+    from pyspark.sql.types import _parse_datatype_string
+
+    arrow = to_arrow_type(_parse_datatype_string(kind))
+    return run
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[tuple], tuple]], schema: str, rows: int = 2000) -> DataFrame:
     """Apply a function to every row inside tasks.  ``make`` runs once in
     each task and returns the function from an input tuple to an output
