@@ -177,6 +177,29 @@ def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, bucke
             .repartition(max(1, buckets // 4), "bucket").mapInArrow(gather, "u long, v long").distinct())
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` may be in ``wanted`` (``first``).
+
+    One bit for each hash of a wanted id, 16 bits for each id and 16 MB at most,
+    goes to every task, so that most texts stay where they are.  The join that
+    follows is exact; with more ids than bits, only this saving shrinks."""
+    bits = 1 << min(27, max(12, (16 * wanted.count()).bit_length()))
+    place = F.pmod(F.xxhash64(F.lit(3), "first"), F.lit(bits))
+    found = (wanted.select(place.alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("set")).toPandas())
+    table = np.zeros(bits // 64, dtype=np.int64)
+    table[found["word"].to_numpy(dtype=np.int64)] = found["set"].to_numpy(dtype=np.int64)
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((sent.value[at >> 6] >> (at & 63)) & 1 == 1))
+
+    hashed = texts.withColumn("at", F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(bits)))
+    return hashed.mapInArrow(run, "doc_id long, text binary")
+
+
 def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """For each set in turn, the later sets linked to it.  With ``side``, only
     sets of different sides are compared."""
@@ -300,7 +323,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("cluster", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
                       "block", F.col("set_id").alias("member"), F.col("first")))
-    compared = (placed.join(texts, placed["first"].eqNullSafe(texts["doc_id"]))
+    likely = _likely(texts, clusters)
+    compared = (placed.join(likely, placed["first"].eqNullSafe(likely["doc_id"]))
                 .select("cluster", "x", "y", "block", "member", "text")
                 .repartition("cluster", "x", "y").sortWithinPartitions("cluster", "x", "y"))
     links = stored(_compare(compared, words, percent), "links")
