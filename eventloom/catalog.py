@@ -30,7 +30,7 @@ from eventloom.plans.models import (
 )
 from eventloom.plans.refresh import fact_table, full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
-from eventloom.sources.files import read_parquet, spread
+from eventloom.sources.files import read_parquet
 from eventloom.sources.raw import (
     RAW_SCHEMA,
     RawTable,
@@ -61,9 +61,8 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw table, spread over the cluster when it arrives in few
-    partitions: every job parses its JSON."""
-    return read_parquet(spark, table_path(tables_dir, "raw_events"), RAW_SCHEMA, spread_out=True)
+    """The raw table."""
+    return read_parquet(spark, table_path(tables_dir, "raw_events"), RAW_SCHEMA)
 
 
 def events_of(spark: SparkSession, tables_dir: str, keep=("batch_id", "source", "loaded_at")) -> DataFrame:
@@ -367,7 +366,7 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_persons(spark, tables_dir):
-    """Per day: events and an estimate of distinct persons (HLL++, small days exact)."""
+    """Per day: events and an estimate of distinct persons (one HyperLogLog sketch each)."""
     return sk.approx_daily_distinct(events_of(spark, tables_dir, keep=()), "person_id")
 
 
@@ -391,7 +390,7 @@ def approx_distinct_devices_per_account(spark, tables_dir):
 def decoded_pages(spark: SparkSession, tables_dir: str, label_prefix: str | None = None) -> DataFrame:
     """The page log decoded once and checkpointed, for jobs that scan it
     several ways."""
-    pages = read_parquet(spark, table_path(tables_dir, "feed_pages"), spread_out=True)
+    pages = read_parquet(spark, table_path(tables_dir, "feed_pages"))
     if label_prefix:
         pages = pages.where(F.col("label").startswith(label_prefix))
     return checkpoint(pg.decode_page_log(pages))
@@ -399,17 +398,17 @@ def decoded_pages(spark: SparkSession, tables_dir: str, label_prefix: str | None
 
 def decode_page_envelope(spark, tables_dir):
     """Every record of every successful page, retries included."""
-    return pg.decode_envelopes(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
+    return pg.decode_envelopes(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
 
 
 def page_rejects(spark, tables_dir):
     """Responses that yield no records, with the reason (end page included)."""
-    return pg.page_rejects(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
+    return pg.page_rejects(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
 
 
 def api_page_read(spark, tables_dir):
     """Per requested page: attempts, latest status, usable, records."""
-    return pg.page_reads(pg.decode_page_log(spread(read(spark, tables_dir, "feed_pages"))))
+    return pg.page_reads(pg.decode_page_log(read(spark, tables_dir, "feed_pages")))
 
 
 def api_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

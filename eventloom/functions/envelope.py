@@ -20,7 +20,7 @@ def unwrap_body(body: Column) -> Column:
     pair of bare outer quotes."""
     t = F.btrim(body, F.lit(JSON_SPACE))
     quoted = t.startswith(F.lit('"'))
-    lit_v = F.when(quoted, strict_json(t, '"'))
+    lit_v = F.when(quoted, strict_json(t))
     decoded = F.when(F.schema_of_variant(lit_v) == "STRING", F.try_variant_get(lit_v, "$", "string"))
     return (F.when(decoded.isNotNull(), decoded)
             .when(quoted & t.endswith(F.lit('"')) & (F.length(t) >= 2), t.substr(F.lit(2), F.length(t) - 2))

@@ -42,19 +42,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_json(text: Column | str, last_char: str | None = None) -> Column:
+def strict_json(text: Column | str) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON value, else null.
 
-    ``try_parse_json`` stops after the first value and ignores what follows,
-    so the text is also parsed as the only element of an array, which fails on
-    trailing garbage.  ``last_char`` additionally pins the closing character
-    of the value (``}`` for objects).
-    """
+    ``try_parse_json`` stops after the first value and ignores what follows.  So
+    the text is parsed as the first of two elements of an array.  The second is a
+    hash of the text, which the text can't hold itself: only if it comes second
+    and last did the first element end where the text does."""
     t = _col(text)
-    ok = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    if last_char is not None:
-        ok = ok & F.rtrim(t, F.lit(" \t\r\n")).endswith(F.lit(last_char))
-    return F.when(ok, F.try_parse_json(t))
+    mark = F.xxhash64(t).cast("string")
+    parsed = F.array(F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]'))))
+    whole = F.filter(parsed, lambda v: (F.try_variant_get(v, "$[1]", "string") == mark)
+                     & (F.schema_of_variant(F.try_variant_get(v, "$[1]", "variant")) == "STRING")
+                     & F.try_variant_get(v, "$[2]", "variant").isNull())
+    return F.get(F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "variant")), F.lit(0))
 
 
 def is_object(v: Column) -> Column:
@@ -62,12 +63,6 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
-def json_object(text: Column | str) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else null."""
-    v = strict_json(text, "}")
-    return F.when(is_object(v), v)
-
-
 def _path(key: str) -> str:
     return "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
 
@@ -96,7 +91,7 @@ def field_epoch_ns(v: Column, key: str = "created_at") -> Column:
     s = field_text(v, key)
     return (
         F.when(t == "BIGINT", F.try_variant_get(v, _path(key), "bigint"))
-        .when((t == "STRING") & s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+        .when((t == "STRING") & s.rlike(r"\A[0-9]+\z"), s.try_cast("bigint"))
     )
 
 
@@ -108,7 +103,7 @@ def created_at_form(v: Column, key: str = "created_at") -> Column:
         F.when(t.isNull(), F.lit("absent"))
         .when(t == "VOID", F.lit("null"))
         .when((t == "BIGINT") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2}),0\)$"), F.lit("integer"))
-        .when((t == "STRING") & field_text(v, key).rlike("^[0-9]+$"), F.lit("digit_string"))
+        .when((t == "STRING") & field_text(v, key).rlike(r"\A[0-9]+\z"), F.lit("digit_string"))
         .when(t == "STRING", F.lit("other_string"))
         .otherwise(F.lit("other_type"))
     )
@@ -143,16 +138,6 @@ def epoch_ns_to_timestamp(ns: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", floor_div(_col(ns), 1000), epoch_ntz())
 
 
-def timestamp_to_epoch_ns(ts: Column | str) -> Column:
-    """TIMESTAMP_NTZ to epoch nanoseconds."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts)) * F.lit(1000)
-
-
-def date_to_epoch_ns(date_text: Column | str) -> Column:
-    """A ``YYYY-MM-DD`` date at 00:00 UTC as epoch nanoseconds."""
-    return F.unix_date(F.to_date(_col(date_text))).cast("bigint") * F.lit(NANOS_PER_DAY)
-
-
 def fill_missing_id(id_col: Column, surrogate: Column, prefix: str = PLACEHOLDER_PREFIX) -> Column:
     """The id itself, or ``prefix-surrogate`` when it is null.  Empty strings
     are real values and stay."""
@@ -197,7 +182,7 @@ def records_of(text: Column | str) -> Column:
     when the text is not exactly one JSON object.  Exploding it parses the
     text once and keeps only records: a filter on the parsed value would be
     pushed below the projection and parse the text a second time."""
-    return F.filter(F.array(strict_json(text, "}")), is_object)
+    return F.filter(F.array(strict_json(text)), is_object)
 
 
 def with_records(df: DataFrame, text_col: str = "raw_events", var_col: str = "_record") -> DataFrame:

@@ -1,75 +1,64 @@
 """Matching rows of two tables that have no declared key.
 
-Candidate columns are the (at most five) columns with the most distinct
-values.  Their non-empty subsets are tried in bitmask order; in each round,
-rows not matched yet are linked when their values on the subset are unique
-among the unmatched rows of *both* tables.  A subset is skipped when its
-most frequent value is too common (top / (height + 20) >= 0.1, height being
-the larger number of unmatched rows), unless it is the last subset and none
-was used.  Every round is a grouping and an equi-join on the subset, and
-the unmatched rows are checkpointed between rounds.
+A value that one row of each table holds, and no other, is evidence that the two
+are the same row.  Three kinds of values are looked at, for every shared column:
+the row as a whole, the row without that column (so one edited cell does no
+harm), and the column alone.  All of them are hashed and counted in one grouping.
+Each row then takes the partner with the most evidence, and a pair is a match if
+both rows chose each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.storage import checkpoint
 
 
-def _with_ids(df: DataFrame, name: str) -> DataFrame:
-    return checkpoint(df.withColumn(name, F.monotonically_increasing_id()))
+def _evidence(df: DataFrame, row: str, columns: list[str]) -> DataFrame:
+    """One row for each value that can tell: its name, hash and table row."""
+    def key(name, cols, weight):
+        filled = F.col(cols[0]).isNotNull() if len(cols) == 1 else F.lit(True)
+        text = F.to_json(F.struct(*[F.col(c) for c in cols]))
+        return F.struct(F.lit(name).alias("name"), F.lit(weight).alias("weight"),
+                        F.when(filled, F.sha2(text, 256)).alias("value"))
+
+    keys = [key("*", columns, len(columns))]
+    if len(columns) > 2:
+        keys += [key(f"* except {c}", [x for x in columns if x != c], len(columns) - 1) for c in columns]
+    if len(columns) > 1:
+        keys += [key(c, [c], 1) for c in columns]
+    return df.select(F.col("_id").alias(row), F.inline(F.array(*keys))).where("value is not null")
+
 
+def match_rows_keyless(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Pairs of matched rows: ``a_row`` and ``b_row`` (structs of each table's
+    columns) and ``matched_on``, the values that link them: ``*`` for whole rows,
+    ``* except c``, or a column's name.
 
-def candidate_columns(a: DataFrame, b: DataFrame, limit: int = 5) -> list[str]:
-    """Columns shared by both tables, most distinct values first."""
-    cols = [c for c in a.columns if c in b.columns]
-    both = a.select(*cols).unionByName(b.select(*cols))
-    counts = both.agg(*[F.count_distinct(F.struct(F.col(c))).alias(c) for c in cols]).first().asDict()
-    return sorted(cols, key=lambda c: (-counts[c], cols.index(c)))[:limit]
+    All shared columns count.  Rows that can't be told apart, such as exact
+    repeats, and rows with equally good partners stay unmatched."""
+    columns = [c for c in a.columns if c in b.columns]
+    ids = F.monotonically_increasing_id().alias("_id")
+    rows_a = checkpoint(a.select(ids, F.struct(*a.columns).alias("a_row"), *columns))
+    rows_b = checkpoint(b.select(ids, F.struct(*b.columns).alias("b_row"), *columns))
+    none = F.lit(None).cast("bigint")
+    values = (_evidence(rows_a, "a", columns).withColumn("b", none)
+              .unionByName(_evidence(rows_b, "b", columns).withColumn("a", none)))
+    links = (values.groupBy("name", "weight", "value")
+             .agg(F.count("a").alias("in_a"), F.count("b").alias("in_b"), F.min("a").alias("a"), F.min("b").alias("b"))
+             .where("in_a = 1 and in_b = 1"))
+    pairs = checkpoint(links.groupBy("a", "b").agg(F.sum("weight").alias("weight"),
+                                                   F.array_sort(F.collect_set("name")).alias("matched_on")))
 
+    def best(side: str, other: str) -> DataFrame:
+        top = pairs.groupBy(side).agg(F.max(F.struct("weight", other)).alias("top"),
+                                      F.min(F.struct(-F.col("weight"), other)).alias("low"))
+        # The same weight with two partners: the greatest and the smallest differ.
+        return top.where(F.col(f"top.{other}") == F.col(f"low.{other}")).select(side, F.col(f"top.{other}").alias(other))
 
-def match_rows_keyless(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None,
-                       max_columns: int = 5, skip_ratio: float = 0.1) -> DataFrame:
-    """Pairs of matched rows: ``a_row`` and ``b_row`` (structs of each
-    table's columns) and ``matched_on`` (the column subset that linked them)."""
-    cols = list(columns) if columns is not None else candidate_columns(a, b, max_columns)
-    a_cols, b_cols = a.columns, b.columns
-    ua, ub = _with_ids(a, "_ida"), _with_ids(b, "_idb")
-    ra, rb = ua, ub
-    matched = []
-    used = False
-    n_sub = (1 << len(cols)) - 1
-    for mask in range(1, n_sub + 1):
-        subset = [c for i, c in enumerate(cols) if mask & (1 << i)]
-        key = F.struct(*[F.col(c) for c in subset]).alias("_k")
-        ca = ua.groupBy(key).agg(F.count(F.lit(1)).alias("_na"), F.min("_ida").alias("_ida"))
-        cb = ub.groupBy(key).agg(F.count(F.lit(1)).alias("_nb"), F.min("_idb").alias("_idb"))
-        both = ca.select(F.col("_na").alias("n"), F.lit(0).alias("side")).unionByName(
-            cb.select(F.col("_nb").alias("n"), F.lit(1).alias("side")))
-        st = both.agg(F.max("n").alias("top"),
-                      F.sum(F.when(F.col("side") == 0, F.col("n"))).alias("ha"),
-                      F.sum(F.when(F.col("side") == 1, F.col("n"))).alias("hb")).first()
-        if not st["ha"] or not st["hb"]:
-            break
-        if st["top"] / (max(st["ha"], st["hb"]) + 20) >= skip_ratio and not (mask == n_sub and not used):
-            continue
-        used = True
-        pairs = (ca.where(F.col("_na") == 1).join(cb.where(F.col("_nb") == 1), "_k")
-                 .select("_ida", "_idb", F.array(*[F.lit(c) for c in subset]).alias("matched_on")))
-        matched.append(pairs)
-        ua = checkpoint(ua.join(pairs.select("_ida"), "_ida", "left_anti"))
-        ub = checkpoint(ub.join(pairs.select("_idb"), "_idb", "left_anti"))
-    if not matched:
-        return ra.sparkSession.createDataFrame(
-            [], f"a_row struct<{','.join(f'`{c}`:string' for c in a_cols)}>, "
-                f"b_row struct<{','.join(f'`{c}`:string' for c in b_cols)}>, matched_on array<string>")
-    allp = matched[0]
-    for p in matched[1:]:
-        allp = allp.unionByName(p)
-    rows_a = ra.select("_ida", F.struct(*[F.col(c) for c in a_cols]).alias("a_row"))
-    rows_b = rb.select("_idb", F.struct(*[F.col(c) for c in b_cols]).alias("b_row"))
-    return allp.join(rows_a, "_ida").join(rows_b, "_idb").select("a_row", "b_row", "matched_on")
+    chosen = best("a", "b").join(best("b", "a"), ["a", "b"])
+    return (chosen.join(pairs, ["a", "b"])
+            .join(rows_a.select(F.col("_id").alias("a"), "a_row"), "a")
+            .join(rows_b.select(F.col("_id").alias("b"), "b_row"), "b").select("a_row", "b_row", "matched_on"))

@@ -14,16 +14,6 @@ def recency_order(time_col: str = "created_at", tie_col: str = "person_id") -> l
     return [F.col(time_col).desc_nulls_last(), F.col(tie_col).desc_nulls_last()]
 
 
-def recency_rank(df: DataFrame, key: str, time_col: str = "created_at",
-                 tie_col: str = "person_id", rank_col: str = "rnk") -> DataFrame:
-    """Number each key's rows 1, 2, ... from newest to oldest (ROW_NUMBER).
-    Each key is one window partition, so one task sorts it; for keys that
-    can hold a large share of the rows use
-    ``eventloom.operators.sequence.rank_within_groups``."""
-    w = Window.partitionBy(key).orderBy(*recency_order(time_col, tie_col))
-    return df.withColumn(rank_col, F.row_number().over(w))
-
-
 def latest_per_key(df: DataFrame, key: str, time_col: str = "created_at",
                    tie_col: str = "person_id") -> DataFrame:
     """The newest row of each key.

@@ -14,6 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.storage import checkpoint
+
+
+def _ranged(df: DataFrame, keys: Sequence[Column], num_partitions: int | None) -> DataFrame:
+    """``df`` dealt out in ranges of ``keys``, with the range's number as
+    ``_pid``.  It is stored: ranges come from a sample, so a second pass over
+    the input could cut them elsewhere."""
+    dealt = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    return checkpoint(dealt.withColumn("_pid", F.spark_partition_id()))
+
 
 def dense_sequences(df: DataFrame, order: Sequence[Column], flags: dict[str, tuple[Column, int]],
                     num_partitions: int | None = None) -> DataFrame:
@@ -23,8 +33,7 @@ def dense_sequences(df: DataFrame, order: Sequence[Column], flags: dict[str, tup
     sort."""
     names = list(flags)
     tagged = df.select("*", *[flags[n][0].alias(f"_f_{n}") for n in names])
-    srt = tagged.repartitionByRange(num_partitions, *order) if num_partitions else tagged.orderBy(*order)
-    srt = srt.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    srt = _ranged(tagged, order, num_partitions)
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = srt.select("*", *[F.sum(F.col(f"_f_{n}").cast("bigint")).over(w).alias(f"_r_{n}") for n in names])
     counts = srt.groupBy("_pid").agg(*[F.count_if(f"_f_{n}").alias(f"_c_{n}") for n in names])
@@ -49,8 +58,7 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_
     on a partition boundary need an offset, at most two per partition, so
     the offset table is tiny and broadcast."""
     keys = [F.col(group).asc_nulls_first(), *order]
-    srt = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    srt = srt.withColumn("_pid", F.spark_partition_id())
+    srt = _ranged(df, keys, num_partitions)
     w = Window.partitionBy("_pid", group).orderBy(*order)
     local = srt.withColumn("_local", F.row_number().over(w))
     counts = srt.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
@@ -75,8 +83,7 @@ def previous_within_groups(df: DataFrame, group: str, order_cols: Sequence[str],
     the nearest earlier partition, from a small broadcast table of
     boundary groups."""
     keys = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_cols]]
-    srt = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    srt = srt.withColumn("_pid", F.spark_partition_id())
+    srt = _ranged(df, keys, num_partitions)
     w = Window.partitionBy("_pid", group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     local = srt.withColumn("_lag", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
     order = F.struct(*[F.col(c) for c in order_cols])

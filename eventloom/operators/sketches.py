@@ -15,23 +15,16 @@ from pyspark.sql import functions as F
 from eventloom.functions.records import real_id
 
 
-def approx_daily_distinct(events: DataFrame, column: str = "person_id", rsd: float = 0.01,
-                          exact_below: int = 1000) -> DataFrame:
+def approx_daily_distinct(events: DataFrame, column: str = "person_id", precision: int = 15) -> DataFrame:
     """Per UTC day of event time: events (exact) and an estimate of distinct
     ``column`` values.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (0.01: 2% is two
-    standard deviations, 5% is five).  Days whose estimate is under
-    ``exact_below`` are counted exactly, which is cheap for them, so small
-    days carry no sketch error at all."""
-    e = events.where(F.col("created_at").isNotNull()).select(F.to_date("created_at").alias("day"), column)
-    est = e.groupBy("day").agg(F.count(F.lit(1)).alias("events"),
-                               F.approx_count_distinct(column, rsd).alias("_hll"))
-    small = est.where(F.col("_hll") < exact_below).select("day")
-    exact = (e.join(small, "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct(column).alias("_exact")))
-    return est.join(exact, "day", "left").select(
-        "day", "events", F.coalesce("_exact", "_hll").cast("bigint").alias(f"{column.split('_')[0]}s_estimate"))
+    One HyperLogLog sketch for each day with two to the ``precision`` buckets: at
+    15 the standard error is 0.6%, and small days come out exact."""
+    dated = events.where(F.col("created_at").isNotNull()).select(F.to_date("created_at").alias("day"), column)
+    return dated.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, precision)).alias(f"{column.split('_')[0]}s_estimate"))
 
 
 def per_account_counts(events: DataFrame) -> DataFrame:

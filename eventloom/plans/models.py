@@ -78,14 +78,6 @@ def device_to_person_dim(events: DataFrame) -> DataFrame:
     return latest_per_key(src, "device_id")
 
 
-def build_dimensions(events: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "persons": persons_dim(events),
-        "accounts": account_to_person_dim(events),
-        "devices": device_to_person_dim(events),
-    }
-
-
 def long_form(tables: dict[str, DataFrame]) -> DataFrame:
     """The four model tables stacked as (table, id, person_id, created_at,
     cov_account_id, con_device_id); the last two are null outside events."""

@@ -6,26 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than the cluster has
-    cores (one small file, one row group) over all of them, before
-    CPU-heavy work such as JSON parsing.  A table that already has enough
-    partitions, as any large one does, is returned untouched, so no shuffle
-    is added at scale."""
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input layout.
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None,
-                 spread_out: bool = False) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
-    return spread(df) if spread_out else df
+    return reader.parquet(path)

@@ -45,7 +45,6 @@ def quarantine(raw: DataFrame) -> DataFrame:
                           F.explode(F.array(strict_json(F.col("raw_events")))).alias("_v"))
     obj = is_object(F.col("_v"))
     reason = (F.when(F.col("_v").isNull(), F.lit("invalid_json"))
-              .when(obj & ~F.rtrim(F.col("raw_events"), F.lit(" \t\r\n")).endswith(F.lit("}")), F.lit("invalid_json"))
               .when(~obj, F.lit("not_object")))
     return tagged.select("raw_events", "batch_id", "loaded_at", reason.alias("reason")).where(
         F.col("reason").isNotNull())

@@ -14,12 +14,16 @@ array of objects) and ``ndjson`` (one object per non-empty line).
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions.envelope import JSON_SPACE
+
 SEPARATORS = {"csv": ",", "tsv": "\t", "ssv": ";"}
 EXPECTED_COLUMNS = ["account_id", "person_id", "created_at", "note"]
 
@@ -31,56 +35,60 @@ class ParseError(ValueError):
     pass
 
 
-def split_delimited(text: str, sep: str) -> list[list[tuple[str, bool]]]:
-    """Records of delimited text as lists of (field, was_quoted).  Quoted
-    fields may hold separators, doubled quotes and line breaks; records end
-    in CRLF or LF; blank lines are skipped.  An unclosed quote raises."""
-    records, fields = [], []
-    field, quoted, in_quotes, i, n = [], False, False, 0, len(text)
-    started = False
-    while i < n:
-        ch = text[i]
-        if in_quotes:
-            if ch == '"':
-                if i + 1 < n and text[i + 1] == '"':
-                    field.append('"')
-                    i += 2
-                    continue
-                in_quotes = False
-            else:
-                field.append(ch)
-            i += 1
-            continue
-        if ch == '"' and not field and not quoted:
-            in_quotes, quoted, started = True, True, True
-        elif ch == sep:
-            fields.append(("".join(field), quoted))
-            field, quoted, started = [], False, True
-        elif ch in "\r\n":
-            if ch == "\r" and i + 1 < n and text[i + 1] == "\n":
-                i += 1
-            if started or field or fields:
-                fields.append(("".join(field), quoted))
-                records.append(fields)
-            fields, field, quoted, started = [], [], False, False
-        else:
-            field.append(ch)
-            started = True
-        i += 1
-    if in_quotes:
-        raise ParseError("unclosed quote")
-    if started or field or fields:
-        fields.append(("".join(field), quoted))
-        records.append(fields)
-    return records
+@cache
+def _field_pattern(sep: str) -> re.Pattern:
+    """A field and what ends it.  Quoted fields may hold anything, with doubled
+    quotes; what follows the closing quote belongs to the field."""
+    plain = f"[^{re.escape(sep)}\\n]*"
+    return re.compile(f'(?:"((?:[^"]+|"")*+)"({plain})|({plain}))({re.escape(sep)}|\\n|\\Z)')
+
+
+def split_delimited(text: str, sep: str) -> Iterator[list[tuple[str, bool]]]:
+    """Records of delimited text as lists of (field, was_quoted).  Records end
+    in CRLF or LF; a CR elsewhere is text.  Blank lines are skipped.  An
+    unclosed quote raises."""
+    fields: list[tuple[str, bool]] = []
+    at, more = 0, False
+    while at < len(text) or more:
+        m = _field_pattern(sep).match(text, at)
+        inner, after, plain, end = m.groups()
+        tail = after if plain is None else plain
+        if end == "\n" and tail.endswith("\r"):
+            tail = tail[:-1]
+        if plain is not None and plain.startswith('"'):
+            raise ParseError("unclosed quote")
+        fields.append((tail, False) if plain is not None else (inner.replace('""', '"') + tail, True))
+        at, more = m.end(), end == sep
+        if not more:
+            if fields != [("", False)]:
+                yield fields
+            fields = []
+
+
+class _Number(str):
+    """A JSON number in its own digits."""
+
+
+def _no_constant(name: str):
+    raise ParseError(f"{name} is not JSON")
+
+
+def _read_json(text: str):
+    return json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_no_constant)
+
+
+def _json_text(v) -> str:
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json_text(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json_text, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def _json_value(v) -> str | None:
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+    return v if v is None else str(v) if isinstance(v, str) else _json_text(v)
 
 
 def parse_file(content: str, fmt: str) -> tuple[str, list[str], list[dict[str, str | None]]]:
@@ -89,7 +97,7 @@ def parse_file(content: str, fmt: str) -> tuple[str, list[str], list[dict[str, s
     absent from its map."""
     try:
         if fmt in SEPARATORS:
-            records = split_delimited(content, SEPARATORS[fmt])
+            records = list(split_delimited(content, SEPARATORS[fmt]))
             if not records:
                 return "empty", [], []
             header = [f for f, _ in records[0]]
@@ -100,11 +108,11 @@ def parse_file(content: str, fmt: str) -> tuple[str, list[str], list[dict[str, s
                 rows.append({h: (None if (v == "NULL" and not q) else v) for h, (v, q) in zip(header, rec)})
             return ("ok" if rows else "empty"), header, rows
         if fmt == "json":
-            data = json.loads(content) if content.strip() else []
+            data = _read_json(content) if content.strip(JSON_SPACE) else []
             if not isinstance(data, list):
                 raise ParseError("not an array")
         elif fmt == "ndjson":
-            data = [json.loads(line) for line in content.splitlines() if line.strip()]
+            data = [_read_json(line) for line in content.split("\n") if line.strip(JSON_SPACE)]
         else:
             raise ParseError(f"unknown format {fmt}")
         if not all(isinstance(o, dict) for o in data):
@@ -184,7 +192,7 @@ def render(parsed: DataFrame, target: str) -> DataFrame:
     """Lines of each parsed file in ``target`` format: file_id, line_no,
     line (line 0 is the header or opening bracket where the format has
     one)."""
-    ok = parsed.where(F.col("status") == "ok")
+    ok = parsed.where(F.size("columns") > 0)  # a header alone is a table too
     rows = ok.select("file_id", "columns", F.posexplode("rows").alias("_i", "_row"),
                      F.size("rows").alias("_n"))
     if target in SEPARATORS:

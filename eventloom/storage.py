@@ -13,6 +13,7 @@ Layout: ``<root>/<table>/v=<version>/part-*.parquet``.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,14 @@ from pyspark.sql.types import StructType
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for job state: ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the session's warehouse
-    directory (shared storage on a cluster) is used and registered as the
-    checkpoint directory, so ``DataFrame.checkpoint`` works too."""
+    When the session names none, a local session gets a temporary folder.  On a
+    cluster this is an error: executors would each write to their own disk."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        base = f"{warehouse}/_eventloom_checkpoints"
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = tempfile.mkdtemp(prefix="eventloom-")
         spark.sparkContext.setCheckpointDir(base)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
@@ -124,9 +126,6 @@ class DatePartitionedTable:
         self.schema = schema
         self.date_expr = F.coalesce(F.to_date(F.col(date_col)).cast("string"), F.lit(NULL_DATE))
 
-    def _manifest_dir(self, version: int) -> str:
-        return f"{self.store.root}/{self.name}/_manifests/v={version:010d}"
-
     def _data_dir(self, version: int) -> str:
         return f"{self.store.root}/{self.name}/data/v={version:010d}"
 

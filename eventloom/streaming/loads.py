@@ -19,10 +19,10 @@ from eventloom.operators.marks import ntz_literal, passes_mark
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans.models import EVENT_COLUMNS, MODEL_TABLES, core_events
 from eventloom.plans.refresh import DIMENSION_BUILDERS, fact_since, fact_table
-from eventloom.sources.files import spread
 from eventloom.storage import SmallState, TableStore
 
-STEPS_PER_BATCH = 100_000
+#: A table version is a micro-batch's number, then the step within it in so many bits.
+STEP_BITS = 40
 
 
 def _marks(store: TableStore, before: int) -> dict[str, dt.datetime | None]:
@@ -126,7 +126,7 @@ def apply_micro_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
     """foreachBatch body: apply the micro-batch's loads in load order."""
     loads = [(r["loaded_at"], r["batch_id"]) for r in
              batch.select("loaded_at", "batch_id").distinct().orderBy("loaded_at", "batch_id").collect()]
-    base = (batch_id + 1) * STEPS_PER_BATCH
+    base = (batch_id + 1) << STEP_BITS
     step = 0
     for i, (_, load) in enumerate(loads):
         rest = [b for _, b in loads[i:]]
@@ -142,7 +142,7 @@ def stream_models(stream: DataFrame, store: TableStore, checkpoint: str):
     from eventloom.streaming.sources import run_available
 
     def body(df: DataFrame, batch_id: int) -> None:
-        df = spread(df).persist()
+        df = df.persist()
         try:
             apply_micro_batch(store, df, batch_id)
         finally:

@@ -16,9 +16,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from eventloom.operators.marks import ntz_literal
 from eventloom.plans.models import core_events
-from eventloom.sources.files import spread
 from eventloom.storage import TableStore
-from eventloom.streaming.sources import run_available
+from eventloom.streaming.sources import run_available, state_on_disk
 
 MARK_SCHEMA = StructType([StructField("mark", TimestampNTZType())])
 
@@ -27,16 +26,6 @@ def _log_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def read_log(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All micro-batch outputs of a log, with their ``batch`` number."""
-    from eventloom.storage import _fs
-
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return spark.createDataFrame([], StructType(schema.fields + [StructField("batch", "long")]))
-    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames(), "batch")
-
-
 def late_split_stream(stream: DataFrame, store: TableStore, out_root: str, checkpoint: str):
     """Tag each event of each load accepted or late against the mark set by
     the loads before it: the newest non-null event time of all earlier
@@ -46,7 +35,7 @@ def late_split_stream(stream: DataFrame, store: TableStore, out_root: str, check
     def body(df: DataFrame, batch_id: int) -> None:
         row = store.read("mark", MARK_SCHEMA, before=batch_id + 1).first()
         mark0 = row["mark"] if row else None
-        ev = core_events(spread(df), keep=["batch_id", "loaded_at"]).persist()
+        ev = core_events(df, keep=["batch_id", "loaded_at"]).persist()
         per_load = ev.groupBy("batch_id", "loaded_at").agg(F.max("created_at").alias("_lmax"))
         w = Window.orderBy("loaded_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
         start = ntz_literal(mark0) if mark0 is not None else F.lit(None).cast("timestamp_ntz")
@@ -78,7 +67,8 @@ def dedup_stream(stream: DataFrame, out_root: str, checkpoint: str):
     agg = ev.groupBy("event_id", F.struct("cov_account_id", "con_device_id", "created_at").alias("version")).agg(
         F.min(F.struct("loaded_at", "batch_id")).alias("first"), F.count(F.lit(1)).alias("copies"))
     writer = agg.writeStream.outputMode("update").foreachBatch(_append_updates(out_root))
-    return run_available(writer, checkpoint)
+    with state_on_disk(stream.sparkSession):
+        return run_available(writer, checkpoint)
 
 
 def dedup_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -99,7 +89,8 @@ def daily_counts_stream(stream: DataFrame, out_root: str, checkpoint: str):
     ev = core_events(stream).where(F.col("created_at").isNotNull())
     agg = ev.groupBy(F.to_date("created_at").alias("day"), "event_id").agg(F.count(F.lit(1)).alias("events"))
     writer = agg.writeStream.outputMode("update").foreachBatch(_append_updates(out_root))
-    return run_available(writer, checkpoint)
+    with state_on_disk(stream.sparkSession):
+        return run_available(writer, checkpoint)
 
 
 def daily_counts_result(spark: SparkSession, out_root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,6 +24,21 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_p
     return reader.parquet(path)
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB, on disk, instead of
+    the executors' memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a stream that processes everything available, wait for it to
     finish, and return the finished query.  ``query_builder`` is a

@@ -234,37 +234,24 @@ def test_upsert_keeps_null_keys_and_repeats(spark):
     assert_same_bag(got, [("b", 2), (None, 3), ("a", 10), ("a", 11), (None, 12), (" b", 13)])
 
 
-def _brute_keyless(a, b, cols, ratio=0.1):
-    ua, ub = list(range(len(a))), list(range(len(b)))
-    pairs, used, n_sub = [], False, (1 << len(cols)) - 1
-    for mask in range(1, n_sub + 1):
-        subset = [col for i, col in enumerate(cols) if mask & (1 << i)]
-        ka, kb = {}, {}
-        for i in ua:
-            ka.setdefault(tuple(a[i][x] for x in subset), []).append(i)
-        for i in ub:
-            kb.setdefault(tuple(b[i][x] for x in subset), []).append(i)
-        if not ua or not ub:
-            break
-        top = max(max(len(v) for v in ka.values()), max(len(v) for v in kb.values()))
-        if top / (max(len(ua), len(ub)) + 20) >= ratio and not (mask == n_sub and not used):
-            continue
-        used = True
-        got = [(ka[k][0], kb[k][0]) for k in ka if len(ka[k]) == 1 and len(kb.get(k, [])) == 1]
-        pairs += [(i, j, tuple(subset)) for i, j in got]
-        ma, mb = {i for i, _ in got}, {j for _, j in got}
-        ua = [i for i in ua if i not in ma]
-        ub = [j for j in ub if j not in mb]
-    return pairs
-
-
-def test_keyless_matching_equals_brute_force(spark, sf0001):
-    from eventloom.operators.keyless import candidate_columns
-
-    a_df, b_df = c.map_version(spark, sf0001, "parent"), c.map_version(spark, sf0001, "local")
-    cols = candidate_columns(a_df, b_df)
-    a = [r.asDict() for r in a_df.collect()]
-    b = [r.asDict() for r in b_df.collect()]
-    exp = [(tuple(a[i].values()), tuple(b[j].values()), s) for i, j, s in _brute_keyless(a, b, cols)]
-    got = [(tuple(r["a_row"]), tuple(r["b_row"]), tuple(r["matched_on"])) for r in c.match_rows_keyless(spark, sf0001).collect()]
-    assert_same_bag(got, exp)
+def test_keyless_matching(spark):
+    """Rows that differ only in their sixth column, one edited cell, a repeated
+    row and a row without a partner."""
+    from eventloom.operators.keyless import match_rows_keyless
+
+    columns = "a string, b string, c string, d string, e int, f string"
+    same = ("x", "x", "x", "x", 1)
+    left = [(*same, "one"), (*same, "two"), ("p", "q", "r", "s", 2, "t"), ("r", "r", "r", "r", 3, "r"),
+            ("r", "r", "r", "r", 3, "r"), ("only", "here", None, None, None, None)]
+    right = [(*same, "two"), (*same, "one"), ("p", "q", "changed", "s", 2, "t"), ("r", "r", "r", "r", 3, "r")]
+    found = match_rows_keyless(spark.createDataFrame(left, columns), spark.createDataFrame(right, columns)).collect()
+    assert {(tuple(r["a_row"]), tuple(r["b_row"])) for r in found} == {
+        (left[0], right[1]), (left[1], right[0]), (left[2], right[2])}
+    assert len(found) == 3
+
+
+def test_keyless_matching_of_snapshots_agrees_with_their_key(spark, sf001):
+    found = c.match_rows_keyless(spark, sf001)
+    assert found.count() > 0.8 * c.map_version(spark, sf001, "parent").count()
+    wrong = found.where("lower(trim(a_row.account_id)) <> lower(trim(b_row.account_id))").count()
+    assert wrong <= 0.01 * found.count()

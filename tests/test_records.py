@@ -1,6 +1,9 @@
 """Reading records from raw JSON text, on small made-up rows."""
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from eventloom.plans.models import parse_events
 from eventloom.sources.raw import quarantine
@@ -89,3 +92,42 @@ def test_previous_within_groups_matches_lag(spark):
     got = previous_within_groups(df, "g", ["t", "p"], "p", num_partitions=12)
     exp = df.withColumn("_prev", F.lag("p").over(Window.partitionBy("g").orderBy("t", "p")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, exp.collect()), key=str)
+
+
+def test_trailing_text_makes_a_record_invalid(spark):
+    """The records are made up for this test."""
+    from eventloom.functions.records import with_records
+    from eventloom.sources.raw import quarantine
+
+    good = ['{"event_id":"g1"}', ' {"event_id":"g2"}\n', '{"event_id":"a","event_id":"b"}', '{"a":"],[\\"x\\"]"}']
+    bad = ['{"event_id":"g1"}] }', '{"event_id":"g1"}]{}', '{"event_id":"g1"},{}', '{"event_id":"g1"} x', "", "{", '{},"m"',
+           '{"a":1},null', "[1] ]"]
+    rows = spark.createDataFrame([(t, 1, None) for t in good + bad], "raw_events string, batch_id long, loaded_at timestamp_ntz")
+    assert sorted(r["raw_events"] for r in with_records(rows).collect()) == sorted(good)
+    assert sorted(r["raw_events"] for r in quarantine(rows).collect()) == sorted(bad)
+
+
+def test_digits_before_a_line_break_are_no_time(spark):
+    from eventloom.functions.records import field_epoch_ns, with_records
+
+    rows = spark.createDataFrame([('{"created_at":"1704067200000000000\\n"}',), ('{"created_at":"1704067200000000000"}',)],
+                                 "raw_events string")
+    got = [r[0] for r in with_records(rows).select(field_epoch_ns(F.col("_record"))).collect()]
+    assert sorted(got, key=str) == [1704067200000000000, None]
+
+
+def test_ranks_have_no_gaps_when_partitions_stay_apart(spark):
+    """All output columns are kept, which changes what a second pass would sample."""
+    from eventloom.catalog import account_recency_rank
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        ranked = account_recency_rank(spark, tables)
+        wrong = ranked.groupBy("account_id").agg(F.count("*").alias("n"), F.countDistinct("rnk").alias("d"), F.max("rnk").alias("m"))
+        assert wrong.where("n <> d or n <> m").count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -68,3 +68,27 @@ def test_feed_ingest_survives_restart(spark, sf001):
     land_rest()
     feed_ingest_stream(stream_table(spark, src, pages.schema), store, raw, f"{work}/ck")
     assert_same_bag(ingested_records(store).collect(), c.feed_poll_append(spark, sf001).collect())
+
+
+def test_a_crash_appends_no_poll_twice(spark, sf0001, monkeypatch):
+    """The first micro-batch fails right after its load has landed."""
+    work = tempfile.mkdtemp(prefix="restart-feed-crash-")
+    source = c.table_path(sf0001, "feed_pages")
+    schema = spark.read.parquet(source).schema
+    raw, store = RawTable(spark, None, f"{work}/raw"), TableStore(spark, f"{work}/store")
+    append = raw.append
+
+    def failing(*args, **kwargs):
+        append(*args, **kwargs)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(raw, "append", failing)
+    try:
+        feed_ingest_stream(stream_table(spark, source, schema), store, raw, f"{work}/ck")
+    except Exception:
+        pass
+    assert raw.read().count() > 0
+    monkeypatch.setattr(raw, "append", append)
+    feed_ingest_stream(stream_table(spark, source, schema), store, raw, f"{work}/ck")
+    assert_same_bag(raw.read().select("raw_events").collect(), ingested_records(store).select("raw_events").collect())
+    assert raw.read().select("batch_id").distinct().count() == 1

@@ -77,3 +77,23 @@ def test_validation_counts(spark, sf001):
         assert r["missing_key_rows"] == sum(1 for x in rows if any(k not in x for k in expected))
         assert r["extra_key_rows"] == sum(1 for x in rows if any(k not in expected for k in x))
         assert r["null_cells"] == sum(1 for x in rows for k in expected if x.get(k) is None)
+
+
+def test_line_ends_numbers_and_constants():
+    """The files are made up for this test."""
+    from eventloom.sources.text_tables import parse_file
+
+    assert parse_file('{"a":"x y\u0085z"}\n{"a":1.00000000000000000001}\n', "ndjson") == (
+        "ok", ["a"], [{"a": "x y\u0085z"}, {"a": "1.00000000000000000001"}])
+    assert parse_file('[{"a":NaN}]', "json")[0] == "invalid"
+    assert parse_file('[{"a":[1.10,{"b":null}]}]', "json")[2] == [{"a": '[1.10,{"b":null}]'}]
+    assert parse_file("a,b\r\nx\ry,1\r\n\r\n", "csv") == ("ok", ["a", "b"], [{"a": "x\ry", "b": "1"}])
+    assert parse_file('a,b\n"x",', "csv")[2] == [{"a": "x", "b": ""}]
+    assert parse_file('a,b\n"x,1', "csv")[0] == "invalid"
+
+
+def test_a_header_alone_is_written(spark):
+    from eventloom.sources.text_tables import parse_text_tables, render
+
+    files = spark.createDataFrame([(1, "csv", "a,b\r\n")], "file_id long, format string, content string")
+    assert [r["line"] for r in render(parse_text_tables(files), "tsv").collect()] == ["a\tb"]
