@@ -10,17 +10,17 @@ in it.  Sets that differ in no more than the bound agree on a signature.
 
 The work runs in five steps:
 
-1. Every document gets the size and the hash of its shingle set.  Documents
-   with equal sets form a class; from here on a class counts once.
-2. Tasks compute signatures and ship them in packed blocks.  A signature that
-   several classes share joins each of them to one of them, in the task that
-   made it and then across tasks, so a very common signature is never
-   gathered.
-3. Classes joined that way, directly or over others, form clusters.  All
-   partners of a class are in its cluster.
+1. Every document gets the size, the hash and a bit sketch of its shingle set.
+   Documents with equal sets form a class; from here on a class counts once.
+2. Tasks compute signatures and ship them in packed blocks to where equal ones
+   meet.  Classes that share a signature form a group.
+3. Two sketches give a lower bound of the difference of their sets, which rules
+   out nearly all classes that only share a passage.  The others of a group are
+   joined, and what is joined, directly or over others, forms a cluster.  A very
+   common signature joins its classes without this test, so it is never gathered.
+   All partners of a class are in its cluster.
 4. Sets are compared within clusters only.  Large clusters are cut into blocks
-   and every pair of blocks is compared on its own.  A bit sketch gives a lower
-   bound of the difference of two sets, which spares most comparisons.
+   and every pair of blocks is compared on its own.
 5. The links found define the components.
 
 Shingles and sets are told apart by 64-bit hashes.
@@ -45,6 +45,8 @@ BUFFER = 1_000_000
 #: Sets, and shingles in them, that are compared in one task.
 BLOCK_SETS, BLOCK_SHINGLES = 4096, 2_000_000
 SKETCH_WORDS = 16
+#: Classes with one signature that a task still ships, and that are still compared by sketch.
+COMMON_IN_TASK, COMMON = 500, 20_000
 
 
 class PartEnum:
@@ -102,22 +104,45 @@ def set_hash(elements: np.ndarray) -> int:
     return int(np.uint64(mix_int(total + len(elements))).astype(np.int64))
 
 
-def _stars(signature: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join the members of each signature to its smallest one.  Returns the
-    links (rows of two) and one signature and member for each signature."""
+def sketch(elements: np.ndarray) -> np.ndarray:
+    """The parity of the number of elements in each of 1,024 cells.  Each element
+    in which two sets differ turns one bit, so no more bits differ than elements."""
+    cell = mix(elements ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(64 * SKETCH_WORDS)
+    out = np.zeros(SKETCH_WORDS, dtype=np.uint64)
+    np.bitwise_xor.at(out, (cell >> np.uint64(6)).astype(np.intp), np.uint64(1) << (cell & np.uint64(63)))
+    return out
+
+
+def could_link(plan: PartEnum, sizes: np.ndarray, sketches: np.ndarray, i: int) -> np.ndarray:
+    """Which of the sets after ``i`` may be linked to it."""
+    apart = plan.most_apart(sizes[i + 1 :] + sizes[i])
+    least = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    return np.maximum(least, abs(sizes[i + 1 :] - sizes[i])) <= apart
+
+
+def _runs(signature: np.ndarray, member: np.ndarray, common: int):
+    """Sort by signature and drop repeats.  Returns signatures, members, the size
+    of each one's run, and links that join the members of each run longer than
+    ``common`` to its first; of such a run, only the first stays."""
     order = np.lexsort((member, signature))
     signature, member = signature[order], member[order]
     new = np.ones(len(signature), dtype=bool)
     new[1:] = signature[1:] != signature[:-1]
-    centre = member[new][np.cumsum(new) - 1]
-    apart = centre != member
-    links = np.stack([member[apart], centre[apart]], axis=1)
-    return np.unique(links, axis=0) if len(links) else links, signature[new], member[new]
+    kept = new.copy()
+    kept[1:] |= member[1:] != member[:-1]
+    signature, member, new = signature[kept], member[kept], new[kept]
+    run = np.cumsum(new) - 1
+    size, first = np.bincount(run)[run], member[new][run]
+    over = size > common
+    links = np.stack([member, first], axis=1)[over & ~new]
+    stay = ~over | new
+    return signature[stay], member[stay], size[stay], np.unique(links, axis=0) if len(links) else links
 
 
 def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, buckets: int) -> DataFrame:
-    """Links ``u``, ``v`` between classes that share a signature, each to one
-    centre.  ``docs``: the text as bytes."""
+    """Classes that share a signature: rows with ``team``, a number for each set
+    of classes that do, and ``u``, one of them.  Of very common signatures, links
+    ``u``, ``v`` without a team.  ``docs``: the text as bytes."""
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, plan = WordHasher(), PartEnum(percent, parts)
@@ -127,7 +152,7 @@ def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, bucke
         def packed():
             signature = np.concatenate([s for s, _ in held])
             member = np.repeat(np.array([m for _, m in held], dtype=np.int64), [len(s) for s, _ in held])
-            links, signature, member = _stars(signature, member)
+            signature, member, _, links = _runs(signature, member, COMMON_IN_TASK)
             bucket = (signature % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -167,14 +192,71 @@ def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, bucke
                 else:
                     links.append(member.reshape(-1, 2))
         if signatures:
-            links.append(_stars(np.concatenate(signatures), np.concatenate(members))[0])
+            signature, member, size, common = _runs(np.concatenate(signatures), np.concatenate(members), COMMON)
+            links.append(common)
+            shared = (size > 1) & (size <= COMMON)
+            signature, member = signature[shared], member[shared]
+            new = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(member) else member
+            if len(new):  # many signatures have the same classes; these get the same number
+                team = np.add.reduceat(mix(member.astype(np.uint64)), new)
+                team = np.repeat(mix(team), np.diff(np.append(new, len(member)))).astype(np.int64)
+                for i in range(0, len(team), 100_000):
+                    part = slice(i, i + 100_000)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(team[part]), pa.array(member[part]), pa.nulls(len(team[part]), pa.int64())],
+                        names=["team", "u", "v"])
         for part in links:
             for i in range(0, len(part), 100_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[i : i + 100_000, k]) for k in (0, 1)], names=["u", "v"])
+                u, v = part[i : i + 100_000].T
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(u), pa.int64()), pa.array(u), pa.array(v)],
+                                                 names=["team", "u", "v"])
 
     return (docs.mapInArrow(ship, "bucket int, signatures binary, members binary")
-            .repartition(max(1, buckets // 4), "bucket").mapInArrow(gather, "u long, v long").distinct())
+            .repartition(max(1, buckets // 4), "bucket").mapInArrow(gather, "team long, u long, v long").distinct())
+
+
+def _possible_links(teams: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of a team whose sketches allow one; no more than it
+    takes to join them.  ``teams``: ``team``, ``u``, ``n``, ``sketch``, with the rows
+    of a team next to each other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan = PartEnum(percent, 1)
+
+        def joined(members: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+            root, out = np.arange(len(members)), []
+            for i in range(len(members) - 1):
+                for j in np.unique(root[i + 1 :][could_link(plan, sizes, sketches, i)]):
+                    if j != root[i]:
+                        out.append((int(members[j]), int(members[root[i]])))
+                        root[root == j] = root[i]
+            return out
+
+        held: list[pa.RecordBatch] = []
+
+        def ready(last: bool):
+            """All teams of the rows held, but for the last, which may go on."""
+            table = pa.Table.from_batches(held)
+            team, member, size = (table.column(k).to_numpy() for k in range(3))
+            cuts = np.concatenate([[0], np.flatnonzero(team[1:] != team[:-1]) + 1, [len(team)]])
+            if not last:
+                cuts = cuts[:-1]
+            bits = np.frombuffer(b"".join(table.column(3).slice(0, cuts[-1]).to_pylist()), dtype=np.uint64)
+            bits, out = bits.reshape(-1, SKETCH_WORDS), []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                out += joined(member[a:b], size[a:b], bits[a:b])
+            held[:] = table.slice(cuts[-1]).to_batches()
+            return pa.RecordBatch.from_arrays(
+                [pa.array([x[k] for x in out], type=pa.int64()) for k in (0, 1)], names=["u", "v"])
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append(batch)
+                yield ready(False)
+        if held:
+            yield ready(True)
+
+    return teams.mapInArrow(run, "u long, v long")
 
 
 def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -207,16 +289,10 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    sketch = np.zeros((len(sets), SKETCH_WORDS), dtype=np.uint64)
-    if len(sets) > 8:  # the parity of the elements in each of 1,024 cells
-        cell = mix(np.arange(element.max() + 1, dtype=np.uint64))[element] % np.uint64(64 * SKETCH_WORDS)
-        np.bitwise_xor.at(sketch, (owner, (cell >> np.uint64(6)).astype(np.intp)),
-                          np.uint64(1) << (cell & np.uint64(63)))
+    sketches = np.stack([sketch(x) for x in sets])
     mark = np.zeros(element.max() + 1, dtype=bool)
     for i in range(len(sets) - 1):
-        apart = plan.most_apart(sizes[i + 1 :] + sizes[i])
-        least = np.bitwise_count(sketch[i + 1 :] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-        could = np.maximum(least, abs(sizes[i + 1 :] - sizes[i])) <= apart
+        could = could_link(plan, sizes, sketches, i)
         if side is not None:
             could &= side[i + 1 :] != side[i]
         others = np.flatnonzero(could) + i + 1
@@ -301,16 +377,21 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
         def one(row):
             elements = shingles(hasher.hashes(row[1]), words)
-            return row[0], len(elements), set_hash(elements)
+            return row[0], len(elements), set_hash(elements), sketch(elements).tobytes()
 
         return one
 
-    sized = stored(map_rows(texts, measure, "doc_id long, n_shingles long, set_id long"), "shingle_sets")
+    sized = stored(map_rows(texts, measure, "doc_id long, n_shingles long, set_id long, sketch binary"), "shingle_sets")
     full = sized.where("n_shingles > 0")
     total = full.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // 4_000_000)
-    near = stored(_candidate_links(texts.select("text"), words, percent, parts, buckets), "shared_signatures")
+    shared = stored(_candidate_links(texts.select("text"), words, percent, parts, buckets), "shared_signatures")
     classes = full.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n"))
+    sketches = full.select("set_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["set_id"])
+    teams = (shared.where("team is not null").join(sketches, F.col("u") == F.col("set_id"))
+             .select("team", "u", "n", "sketch").repartition("team").sortWithinPartitions("team"))
+    near = stored(_possible_links(teams, percent).union(shared.where("team is null").select("u", "v")).distinct(),
+                  "possible_links")
 
     ends = near.select(F.col("u").alias("node")).union(near.select("v")).distinct()
     clusters = (connected_components(ends, near).withColumnRenamed("component", "cluster")
