@@ -105,14 +105,26 @@ def set_hash(elements: np.ndarray) -> int:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """The parity of the number of elements in each of 1,024 cells.  Each element
-    in which two sets differ turns one bit, so no more bits differ than elements."""
-    cell = mix(elements ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(64 * SKETCH_WORDS)
-    out = np.zeros(SKETCH_WORDS, dtype=np.uint64)
+    """The parity of the number of elements in each of 1,024 cells, or more for
+    large sets.  Each element in which two sets differ turns one bit, so no more
+    bits differ than elements."""
+    words = SKETCH_WORDS << max(0, (len(elements) - 1).bit_length() - 10)
+    cell = mix(elements ^ np.uint64(0x2545F4914F6CDD1D)) % np.uint64(64 * words)
+    out = np.zeros(words, dtype=np.uint64)
     np.bitwise_xor.at(out, (cell >> np.uint64(6)).astype(np.intp), np.uint64(1) << (cell & np.uint64(63)))
     return out
 
 
+def evened(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches as rows of one length: longer ones are folded."""
+    words, out = min(map(len, sketches)), []
+    for bits in sketches:
+        while len(bits) > words:
+            bits = bits[: len(bits) // 2] ^ bits[len(bits) // 2 :]
+        out.append(bits)
+    return np.stack(out)
+
+
 def could_link(plan: PartEnum, sizes: np.ndarray, sketches: np.ndarray, i: int) -> np.ndarray:
     """Which of the sets after ``i`` may be linked to it."""
     apart = plan.most_apart(sizes[i + 1 :] + sizes[i])
@@ -241,10 +253,10 @@ def _possible_links(teams: DataFrame, percent: int) -> DataFrame:
             cuts = np.concatenate([[0], np.flatnonzero(team[1:] != team[:-1]) + 1, [len(team)]])
             if not last:
                 cuts = cuts[:-1]
-            bits = np.frombuffer(b"".join(table.column(3).slice(0, cuts[-1]).to_pylist()), dtype=np.uint64)
-            bits, out = bits.reshape(-1, SKETCH_WORDS), []
+            bits = [np.frombuffer(x, dtype=np.uint64) for x in table.column(3).slice(0, cuts[-1]).to_pylist()]
+            out = []
             for a, b in zip(cuts[:-1], cuts[1:]):
-                out += joined(member[a:b], size[a:b], bits[a:b])
+                out += joined(member[a:b], size[a:b], evened(bits[a:b]))
             held[:] = table.slice(cuts[-1]).to_batches()
             return pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in out], type=pa.int64()) for k in (0, 1)], names=["u", "v"])
@@ -289,7 +301,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int, side: np.ndarray | None =
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, element = np.unique(np.concatenate(sets), return_inverse=True)
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    sketches = np.stack([sketch(x) for x in sets])
+    sketches = evened([sketch(x) for x in sets])
     mark = np.zeros(element.max() + 1, dtype=bool)
     for i in range(len(sets) - 1):
         could = could_link(plan, sizes, sketches, i)

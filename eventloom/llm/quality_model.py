@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm.stored import stored
 from eventloom.llm.words import WordHasher, map_rows, mix, rolling, seeds, text_bytes, text_function
 
 #: N-grams are counted in so many slots.
@@ -147,14 +148,16 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(slots) + self.constant, -30, 30))))
 
 
-def fit_quality(labelled: DataFrame, documents: int = FITTED_DOCUMENTS) -> QualityModel:
-    """Fit the classifier on ``labelled`` (``text`` as bytes, ``label`` 0 or 1,
-    ``draw``: a pseudo-random number for each row).
+def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCUMENTS) -> QualityModel:
+    """Fit the classifier on ``docs`` (``doc_id``, ``text`` as bytes) with ``labels``
+    (``doc_id``, ``label`` 0 or 1, one row for each id).
 
-    N-grams are counted over all rows.  The linear model sees the ``documents``
-    rows of each class with the smallest ``draw``; every fifth of them is kept
-    back for calibration.  Without rows of both classes every score is 0.5."""
-    labelled = labelled.where(F.col("label").isin(0, 1) & F.col("text").isNotNull())
+    N-grams are counted over all labelled documents.  The linear model sees those
+    of ``documents`` ids of each class, picked by hash; every fifth of them is kept
+    back for calibration.  Without documents of both classes every score is 0.5."""
+    docs = docs.where(F.col("text").isNotNull())
+    labels = stored(labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")), "labels")
+    labelled = docs.join(labels, "doc_id")
     bad, good = gram_counts(labelled)
     if not bad[-1] or not good[-1]:
         return QualityModel(np.zeros(SLOTS + 1), 1.0, 0.0)
@@ -167,16 +170,20 @@ def fit_quality(labelled: DataFrame, documents: int = FITTED_DOCUMENTS) -> Quali
             slots = grams(row[0])
             if len(slots) > FITTED_GRAMS:  # those that tell most
                 slots = slots[np.argsort(-abs(ratios[slots]), kind="stable")[:FITTED_GRAMS]]
-            return slots.astype(np.int32).tobytes(), row[1], len(slots)
+            return slots.astype(np.int32).tobytes(), row[1], row[2]
 
         return one
 
-    picked = [labelled.where(F.col("label") == label).orderBy("draw").limit(documents) for label in (0, 1)]
-    sample = map_rows(picked[0].union(picked[1]).select("text", "label"), make, "slots binary, label int, n int").collect()
+    picked = [labels.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id").limit(documents)
+              for label in (0, 1)]
+    chosen = F.broadcast(picked[0].union(picked[1]))  # at most twice ``documents`` ids
+    sample = map_rows(docs.join(chosen, "doc_id").select("text", "label", "doc_id"), make,
+                      "slots binary, label int, doc_id long").collect()
+    sample.sort(key=lambda r: (r["doc_id"], r["slots"]))  # the same order on every run
     rows = [np.frombuffer(r["slots"], dtype=np.int32) for r in sample]
     rows = [(at, ratios[at] / np.sqrt(max(len(at), 1))) for at in rows]
     labels = np.array([1.0 if r["label"] else -1.0 for r in sample])
-    back = np.arange(len(rows)) % 5 == 4
+    back = np.random.default_rng(2).permutation(len(rows)) % 5 == 4
     fitted = fit_hinge([r for r, b in zip(rows, back) if not b], labels[~back], SLOTS)
     margins = np.array([fitted[at] @ value + fitted[-1] for at, value in rows])
     held = back if len(set(labels[back])) == 2 else ~back
@@ -195,8 +202,7 @@ def model_from_tables(spark: SparkSession, tables_dir: str) -> QualityModel:
     labels = (spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out("doc_id")).groupBy("doc_id")
               .agg(F.min("quality").alias("label"), F.max("quality").alias("most")).where("label = most"))
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", text_bytes("text").alias("text"))
-    return fit_quality(docs.join(labels, "doc_id").select(
-        "text", F.col("label").cast("int").alias("label"), F.xxhash64(F.lit(5), "doc_id", "text").alias("draw")))
+    return fit_quality(docs, labels)
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Column:
