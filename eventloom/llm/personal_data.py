@@ -156,9 +156,13 @@ class Weights(NamedTuple):
 
 def learn(features: np.ndarray, labels: np.ndarray, near: np.ndarray, alike: np.ndarray, steps: int = 300,
           rate: float = 0.5, shrink: float = 1e-3) -> Weights:
-    """Fit feature weights as a softmax regression, and link weights as the
-    smoothed log ratio of how often two labels are linked to how often chance
-    would link them (piecewise training).  ``near`` and ``alike``: pairs of labels."""
+    """Fit feature weights as a softmax regression, and the others by counting
+    (piecewise training).  ``near`` and ``alike``: pairs of labels.
+
+    Labels side by side weigh as the smoothed log ratio of how often they are to
+    how often chance would have it.  Alike nodes weigh by the odds that they have
+    the same label.  What patterns miss may still be private, so only nodes that
+    they know tell that."""
     n = len(KINDS) + 1
     weights, target = np.zeros((features.shape[1], n)), np.eye(n)[labels]
     for _ in range(steps if len(labels) else 0):
@@ -167,14 +171,15 @@ def learn(features: np.ndarray, labels: np.ndarray, near: np.ndarray, alike: np.
         p /= p.sum(axis=1, keepdims=True)
         weights += rate * (features.T @ (target - p) / len(labels) - shrink * weights)
 
-    def linked(pairs: np.ndarray) -> np.ndarray:
-        counts = np.full((n, n), 0.5)
-        for a, b in ((0, 1), (1, 0)):
-            np.add.at(counts, (pairs[:, a], pairs[:, b]), 1)
-        share = counts / counts.sum()
-        return np.log(share) - np.log(share.sum(axis=0)) - np.log(share.sum(axis=1))[:, None]
-
-    return Weights(weights, linked(near), linked(alike))
+    counts = np.full((n, n), 0.5)
+    for a, b in ((0, 1), (1, 0)):
+        np.add.at(counts, (near[:, a], near[:, b]), 1)
+    share = counts / counts.sum()
+    chance = share.sum(axis=0) * share.sum(axis=1)[:, None]
+    known = alike[(alike < len(KINDS)).all(axis=1)]
+    same = np.count_nonzero(known[:, 0] == known[:, 1])
+    odds = (same + 1) / (len(known) - same + 1) * (n - 1)
+    return Weights(weights, np.log(share / chance), np.eye(n) * np.log(odds))
 
 
 def marginals(graph: Graph, weights: Weights, rounds: int = ROUNDS) -> np.ndarray:
