@@ -26,7 +26,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 1
 #: Segmentations that a word can get; each place in a text picks one by hash.
 VARIANTS = 2
-#: Words whose pieces a task remembers.
+#: Words whose pieces a Python worker remembers.
 REMEMBERED = 400_000
 
 SPACE = "▁"
@@ -62,10 +62,16 @@ class PieceModel:
             self.decoded[i] = bytes([byte])
         for text, (_, i) in self.scores.items():
             self.decoded[i] = text.replace(SPACE, " ").encode()
+        self.encoders: dict[tuple[float, int], Encoder] = {}
+
+    def encoder(self, dropout: float, seed: int) -> Encoder:
+        """The encoder of this process.  A task finds the words that earlier tasks
+        of its Python worker have merged."""
+        return self.encoders.setdefault((dropout, seed), Encoder(self, dropout, seed))
 
 
 class Encoder:
-    """Encodes texts as piece ids; one for each task."""
+    """Encodes texts as piece ids."""
 
     def __init__(self, model: PieceModel, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS):
         import xxhash
@@ -144,7 +150,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", dr
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary
 
     def make():
-        encoder = Encoder(sent.value, dropout, seed)
+        encoder = sent.value.encoder(dropout, seed)
         return lambda text: None if text is None else encoder(text.decode("utf-8", "replace"))
 
     return text_function(make, "array<int>")(text_bytes(text_col))
