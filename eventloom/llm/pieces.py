@@ -29,14 +29,17 @@ VARIANTS = 2
 #: Words whose pieces a Python worker remembers.
 REMEMBERED = 400_000
 
+#: Characters up to which a word's agenda is a plain list; the cost of no merge.
+SHORT, NEVER = 40, float("inf")
+
 SPACE = "▁"
 #: Pieces hold spaces only at their beginning, so words can be merged one by one.
 #: A literal space mark in the text stands alone and is written in bytes.
 _WORDS = re.compile(f" *[^ {SPACE}]+| +|{SPACE}")
 
 
-#: Factors of the keyed hash of a merge: where its two pieces begin and end.
-_LEFT, _RIGHT, _END, _MIX = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93
+#: The keyed hash of a merge is the word's key with the merge's place put in, times this.
+_MIX = 0xD6E8FEB86659FD93
 _MASK = 2**64 - 1
 
 
@@ -57,6 +60,7 @@ class PieceModel:
             raise ValueError(f"{path} has no byte fallback, so texts could not be decoded without loss")
         if wrong := next((p for p in self.scores if SPACE in p.lstrip(SPACE)), None):
             raise ValueError(f"{path} has pieces that go on after a space: {wrong!r}")
+        self.costs = {text: -score for text, (score, _) in self.scores.items()}
         self.decoded = [b""] * len(texts)
         for byte, i in self.bytes.items():
             self.decoded[i] = bytes([byte])
@@ -84,8 +88,40 @@ class Encoder:
         """Merge the characters of ``word``.  The agenda holds possible merges,
         best score first, then from left to right."""
         word = word.replace(" ", SPACE)
+        key = self.hash(word, self.seed + variant) if self.limit else 0
+        cuts = (self._merge_short if len(word) <= SHORT else self._merge_long)(word, key)
+        get, out = self.model.scores.get, []
+        for start, end in zip(cuts, cuts[1:]):
+            piece = word[start:end]
+            if found := get(piece):
+                out.append(found[1])
+            else:
+                out += [self.model.bytes[b] for b in piece.encode()]
+        return out
+
+    def _merge_short(self, word: str, key: int) -> list[int]:
+        """Where pieces begin, and the end.  The agenda is a list with one place
+        for each pair of neighbours, which for few characters is faster than a
+        heap."""
+        cost, limit = self.model.costs.get, self.limit
+        cuts = list(range(len(word) + 1))
+        agenda = [cost(word[i : i + 2], NEVER) for i in cuts[:-2]]
+        while agenda and (best := min(agenda)) < NEVER:
+            at = agenda.index(best)
+            left, right, end = cuts[at : at + 3]
+            if limit and (key ^ left ^ right << 20 ^ end << 40) * _MIX & _MASK < limit:
+                agenda[at] = NEVER
+                continue
+            del cuts[at + 1], agenda[at]
+            if at < len(agenda):
+                agenda[at] = cost(word[left : cuts[at + 2]], NEVER)
+            if at:
+                agenda[at - 1] = cost(word[cuts[at - 1] : end], NEVER)
+        return cuts
+
+    def _merge_long(self, word: str, key: int) -> list[int]:
+        """The same with a heap, whose time grows little faster than the word."""
         get, push, pop, n, limit = self.model.scores.get, heapq.heappush, heapq.heappop, len(word), self.limit
-        key = self.hash(word, self.seed + variant) if limit else 0
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # by the start of a piece
         agenda = [(-found[0], i, i + 1, i + 2) for i in range(n - 1) if (found := get(word[i : i + 2]))]
         heapq.heapify(agenda)
@@ -93,7 +129,7 @@ class Encoder:
             _, left, right, end = pop(agenda)
             if ends[left] != right or ends[right] != end:
                 continue  # one of the two has been merged since
-            if limit and (key ^ (left * _LEFT + right * _RIGHT + end * _END)) * _MIX & _MASK < limit:
+            if limit and (key ^ left ^ right << 20 ^ end << 40) * _MIX & _MASK < limit:
                 continue
             ends[left], ends[right] = end, 0
             if end < n:
@@ -102,15 +138,10 @@ class Encoder:
                     push(agenda, (-found[0], left, end, ends[end]))
             if (first := before[left]) >= 0 and (found := get(word[first:end])):
                 push(agenda, (-found[0], first, left, end))
-        out, at = [], 0
-        while at < n:
-            piece = word[at : ends[at]]
-            if found := get(piece):
-                out.append(found[1])
-            else:
-                out += [self.model.bytes[b] for b in piece.encode()]
-            at = ends[at]
-        return out
+        cuts = [0]
+        while cuts[-1] < n:
+            cuts.append(ends[cuts[-1]])
+        return cuts
 
     def _pieces(self, word: str, variant: int) -> bytes:
         known = self.known[variant]
@@ -162,7 +193,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_col: str = "piec
 
     @F.arrow_udf("string")
     def run(pieces: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else decode(sent.value, x.as_py()).decode() for x in pieces])
+        return pa.array([None if not x.is_valid else decode(sent.value, x.values.to_numpy().tolist()).decode() for x in pieces])
 
     return run(F.col(pieces_col))
 
