@@ -19,6 +19,7 @@ from eventloom.operators.components import connected_components
 from eventloom.operators.marks import high_water_mark, split_late
 from eventloom.operators.sequence import dense_sequences
 from eventloom.operators.upsert import upsert_delete_insert
+from eventloom.plans import activity
 from eventloom.plans import analytics as an
 from eventloom.plans import profiles as pr
 from eventloom.plans.models import (
@@ -27,6 +28,7 @@ from eventloom.plans.models import (
     core_events,
     long_form,
     parse_events,
+    unique_events,
 )
 from eventloom.plans.refresh import fact_table, full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
@@ -38,6 +40,7 @@ from eventloom.sources.raw import (
     quarantine,
     read_history,
     unreadable_files,
+    with_event_date,
 )
 from eventloom.storage import TableStore, checkpoint, new_workspace
 
@@ -91,6 +94,20 @@ def core_events_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.read()
 
 
+def unique_events_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event fact with one row per event id, the last delivered correction
+    winning; writes the declared checks' report and the events set aside, which
+    lack an id or a time."""
+    store = TableStore(spark, new_workspace(spark, "unique_events"))
+    events = core_events(raw_events(spark, tables_dir), keep=["loaded_at", "batch_id"])
+    store.write("set_aside", events.where(F.col("event_id").isNull() | F.col("created_at").isNull()))
+    fact = fact_table(store)
+    fact.write_full(unique_events(events), fact.next_version())
+    checks = [check for check in q.DECLARED_CHECKS if check[0] == "events"]
+    store.write("quality_report", q.quality_report({"events": fact.read()}, checks))
+    return fact.read()
+
+
 def _dimension_build(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     from eventloom.plans.refresh import DIMENSION_BUILDERS
 
@@ -249,6 +266,15 @@ def history_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.append(history_records(read_history(spark, path)), "history")
 
 
+def raw_load_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the raw table's loads into few files partitioned by event date,
+    keeping every row and its load.  The new version shows once it is complete."""
+    store = TableStore(spark, new_workspace(spark, "compaction"), bases={"raw": table_path(tables_dir, "raw_events")})
+    dated = with_event_date(store.read("raw", RAW_SCHEMA))
+    store.write("raw", dated.hint("rebalance", "event_date"), partition_by=["event_date"])
+    return store.read("raw", dated.schema)
+
+
 def load_batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load: rows, unreadable rows, event time range, null times, lag and late rows."""
     return pr.load_batch_profile(raw_events(spark, tables_dir))
@@ -346,6 +372,16 @@ def account_recency_rank(spark, tables_dir):
     return an.account_recency_rank(events_of(spark, tables_dir))
 
 
+def account_sessions(spark, tables_dir):
+    """Each account's activity split where it was idle for over 30 minutes."""
+    return activity.account_sessions(events_of(spark, tables_dir, keep=()))
+
+
+def attribute_anonymous_events(spark, tables_dir):
+    """Events without an account, with the account last seen on their device."""
+    return activity.attribute_anonymous_events(events_of(spark, tables_dir, keep=()))
+
+
 def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts and devices grouped into connected identities through
     shared events."""
@@ -765,6 +801,23 @@ def feed_range_csv_export(spark: SparkSession, tables_dir: str, start: str = "20
     return lines
 
 
+def column_list_csv_export(spark: SparkSession, tables_dir: str,
+                           columns=("event_id", "device_id", "account_id", "created_at")) -> DataFrame:
+    """Export each bounded session's records to one CSV per session with the
+    given columns.  Returns the written lines."""
+    from eventloom.sources.csv_export import export_lines, export_records, write_session_csvs
+
+    ws = new_workspace(spark, "column_csv_export")
+    store = TableStore(spark, f"{ws}/tables")
+    recs = export_records(decoded_pages(spark, tables_dir))
+    store.write("records", recs)
+    lines, _ = export_lines(store.read("records", recs.schema), columns)
+    store.write("lines", lines)
+    lines = store.read("lines", lines.schema)
+    write_session_csvs(lines, f"{ws}/csv")
+    return lines
+
+
 def convert_table_format(spark: SparkSession, tables_dir: str, target: str = "ndjson") -> DataFrame:
     """Parse every text file into cells and write each in ``target`` format
     (csv, tsv, ssv, json or ndjson).  Returns the cells."""

@@ -96,3 +96,26 @@ def previous_within_groups(df: DataFrame, group: str, order_cols: Sequence[str],
         local["_pid"] == carry["_pid"], local[group].eqNullSafe(carry[group])], how="left")
     prev = F.when(local["_first"], carry["_carry"]).otherwise(local["_lag"])
     return joined.select(*[local[c] for c in df.columns], prev.alias(out_col))
+
+
+def latest_within_groups(df: DataFrame, group: str, order_cols: Sequence[str], value: str,
+                         out_col: str, num_partitions: int | None = None) -> DataFrame:
+    """The last non-null ``value`` up to and including each row, over ``group``
+    ordered by ``order_cols`` (ascending), without putting a group in one task.
+
+    Same layout as ``previous_within_groups``: where a partition has no value
+    yet, the group's last one from earlier partitions counts."""
+    keys = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order_cols]]
+    srt = _ranged(df, keys, num_partitions)
+    w = Window.partitionBy("_pid", group).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    local = srt.withColumn("_seen", F.last(value, ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    order = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order_cols]))
+    last = srt.groupBy("_pid", group).agg(F.max_by(value, order).alias("_last"))
+    spanning = last.groupBy(group).agg(F.count(F.lit(1)).alias("_parts")).where(F.col("_parts") > 1)
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (last.join(spanning.select(group), group, "left_semi")
+             .select("_pid", group, F.last("_last", ignorenulls=True).over(earlier).alias("_carry")))
+    joined = local.join(F.broadcast(carry), on=[
+        local["_pid"] == carry["_pid"], local[group].eqNullSafe(carry[group])], how="left")
+    return joined.select(*[local[c] for c in df.columns], F.coalesce(local["_seen"], carry["_carry"]).alias(out_col))

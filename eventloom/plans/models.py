@@ -61,6 +61,16 @@ def core_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_events(raw, keep).select(*EVENT_COLUMNS, *keep)
 
 
+def unique_events(events: DataFrame) -> DataFrame:
+    """One event for each event id: of the last load that holds it, the latest
+    one, then the greatest account and device.  ``events``: the fact columns with
+    ``loaded_at`` and ``batch_id``; those without id or time are left out."""
+    order = F.struct("loaded_at", "batch_id", "created_at", "cov_account_id", "con_device_id")
+    return (events.where(F.col("event_id").isNotNull() & F.col("created_at").isNotNull())
+            .groupBy("event_id").agg(F.max_by(F.struct(*EVENT_COLUMNS[1:]), order).alias("_last"))
+            .select("event_id", "_last.*"))
+
+
 def persons_dim(events: DataFrame) -> DataFrame:
     """Each person key with its latest event time (null only if all are)."""
     return events.groupBy("person_id").agg(F.max("created_at").alias("created_at"))
@@ -132,6 +142,13 @@ WITH parsed AS (
 
 CORE_EVENTS_SQL = EVENTS_SQL + "SELECT event_id, cov_account_id, con_device_id, person_id, created_at FROM ev"
 
+UNIQUE_EVENTS_SQL = EVENTS_SQL + """
+SELECT event_id, cov_account_id, con_device_id, person_id, created_at FROM ev
+WHERE event_id IS NOT NULL AND created_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC, batch_id DESC, created_at DESC,
+                           encode(cov_account_id) DESC, encode(con_device_id) DESC) = 1
+"""
+
 PERSONS_DIM_SQL = EVENTS_SQL + "SELECT person_id, max(created_at) AS created_at FROM ev GROUP BY person_id"
 
 

@@ -12,6 +12,7 @@ offset, and rows are numbered within their page.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,24 +35,32 @@ def csv_field(v: Column) -> Column:
     return F.when(v.rlike('[,"\\r\\n]'), quoted).otherwise(v)
 
 
-def export_records(decoded: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Records of each bounded session created in [start, end) (dates at
-    00:00 UTC): label, page_number, pos, text, keys (in text order), values
+def export_records(decoded: DataFrame, start: str | dt.date | None = None,
+                   end: str | dt.date | None = None) -> DataFrame:
+    """Records of each bounded session, or those created in [start, end) (dates
+    at 00:00 UTC): label, page_number, pos, text, keys (in text order), values
     (key -> field text).  Worth storing: every export step reads it."""
-    lo, hi = date_to_epoch_ns(start), date_to_epoch_ns(end)
-    kept = pg.time_range_items(decoded, with_text=True).where(
-        (F.col("created_at_ns") >= lo) & (F.col("created_at_ns") < hi))
+    kept = pg.time_range_items(decoded, with_text=True)
+    if start is not None:
+        kept = kept.where(F.col("created_at_ns") >= date_to_epoch_ns(start))
+    if end is not None:
+        kept = kept.where(F.col("created_at_ns") < date_to_epoch_ns(end))
     return kept.select("label", "page_number", "pos", "text",
                        F.json_object_keys("text").alias("keys"),
                        F.from_json("text", "map<string,string>").alias("values"))
 
 
-def export_lines(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def export_lines(recs: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(lines, rejects) from ``export_records``.  lines: label, line_no,
-    line (0 is the header); rejects: label, page_number, pos, record."""
-    header = recs.groupBy("label").agg(F.min_by("keys", F.struct("page_number", "pos")).alias("header"))
+    line (0 is the header); rejects: label, page_number, pos, record.  With
+    ``columns``, these are the header, further keys are left out and no record
+    is rejected."""
+    if columns:
+        header = recs.select("label").distinct().withColumn("header", F.array(*map(F.lit, columns)))
+    else:
+        header = recs.groupBy("label").agg(F.min_by("keys", F.struct("page_number", "pos")).alias("header"))
     recs = recs.join(header, "label")
-    extra = F.size(F.array_except("keys", "header")) > 0
+    extra = F.lit(False) if columns else F.size(F.array_except("keys", "header")) > 0
     rejects = recs.where(extra).select("label", "page_number", "pos", F.col("text").alias("record"))
     written = recs.where(~extra)
     per_page = written.groupBy("label", "page_number").agg(F.count(F.lit(1)).alias("_n"))

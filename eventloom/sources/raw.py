@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from eventloom.functions.records import is_object, parse_select, strict_json
+from eventloom.functions.records import epoch_ns_to_timestamp, field_epoch_ns, is_object, parse_select, strict_json
 from eventloom.operators.marks import ntz_literal
 from eventloom.storage import _fs
 
@@ -50,6 +50,14 @@ def quarantine(raw: DataFrame) -> DataFrame:
         F.col("reason").isNotNull())
 
 
+def with_event_date(raw: DataFrame) -> DataFrame:
+    """Every raw row with ``event_date``, the UTC date of its record's
+    ``created_at``; null without one, or when the text is no record."""
+    parsed = parse_select(raw, *RAW_SCHEMA.fieldNames(), F.explode(F.array(strict_json("raw_events"))).alias("_v"))
+    time = F.when(is_object(F.col("_v")), epoch_ns_to_timestamp(field_epoch_ns(F.col("_v"))))
+    return parsed.select(*RAW_SCHEMA.fieldNames(), F.to_date(time).alias("event_date"))
+
+
 def history_records(history: DataFrame) -> DataFrame:
     """One JSON object text per history row, keys event_id, account_id,
     device_id, created_at; values unchanged, nulls left out."""
