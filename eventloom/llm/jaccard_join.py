@@ -46,6 +46,7 @@ BUFFER = 1_000_000
 BLOCK_SETS, BLOCK_SHINGLES = 4096, 2_000_000
 SKETCH_WORDS = 16
 #: Classes with one signature that a task still ships, and that are still compared by sketch.
+#: With more, the signature joins all its classes.
 COMMON_IN_TASK, COMMON = 500, 20_000
 
 
@@ -132,23 +133,25 @@ def could_link(plan: PartEnum, sizes: np.ndarray, sketches: np.ndarray, i: int)
     return np.maximum(least, abs(sizes[i + 1 :] - sizes[i])) <= apart
 
 
-def _runs(signature: np.ndarray, member: np.ndarray, common: int):
-    """Sort by signature and drop repeats.  Returns signatures, members, the size
-    of each one's run, and links that join the members of each run longer than
-    ``common`` to its first; of such a run, only the first stays."""
+def _runs(signature: np.ndarray, member: np.ndarray, collapsed: np.ndarray, common: int):
+    """Sort by signature and drop repeats.  A run is collapsed if it is longer than
+    ``common`` or one of its rows is ``collapsed``, that is, stands for others too:
+    only its first member stays.  Returns signatures, members, the size of each
+    one's run, whether that was collapsed, and links from its members to the first."""
     order = np.lexsort((member, signature))
     signature, member = signature[order], member[order]
     new = np.ones(len(signature), dtype=bool)
     new[1:] = signature[1:] != signature[:-1]
+    marked = np.bincount(np.cumsum(new) - 1, weights=collapsed[order]) > 0
     kept = new.copy()
     kept[1:] |= member[1:] != member[:-1]
     signature, member, new = signature[kept], member[kept], new[kept]
     run = np.cumsum(new) - 1
     size, first = np.bincount(run)[run], member[new][run]
-    over = size > common
+    over = (size > common) | marked[run]
     links = np.stack([member, first], axis=1)[over & ~new]
     stay = ~over | new
-    return signature[stay], member[stay], size[stay], np.unique(links, axis=0) if len(links) else links
+    return signature[stay], member[stay], size[stay], over[stay], np.unique(links, axis=0) if len(links) else links
 
 
 def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, buckets: int) -> DataFrame:
@@ -164,18 +167,21 @@ def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, bucke
         def packed():
             signature = np.concatenate([s for s, _ in held])
             member = np.repeat(np.array([m for _, m in held], dtype=np.int64), [len(s) for s, _ in held])
-            signature, member, _, links = _runs(signature, member, COMMON_IN_TASK)
-            bucket = (signature % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            signature, member, _, over, links = _runs(signature, member, np.zeros(len(member), dtype=bool), COMMON_IN_TASK)
+            # Each bucket has a block of whole signatures and one of collapsed ones.
+            block = 2 * (signature % np.uint64(buckets)).astype(np.int64) + over
+            order = np.argsort(block, kind="stable")
+            cut = np.searchsorted(block[order], np.arange(2 * buckets + 1))
             signature, member = signature[order], member[order]
-            full = [b for b in range(buckets) if cut[b] < cut[b + 1]]
-            rows = [(b, signature[cut[b] : cut[b + 1]].tobytes(), member[cut[b] : cut[b + 1]].tobytes()) for b in full]
-            rows += [(i % buckets, None, links[i : i + 10_000].tobytes()) for i in range(0, len(links), 10_000)]
+            full = [b for b in range(2 * buckets) if cut[b] < cut[b + 1]]
+            rows = [(b // 2, b % 2 == 1, signature[cut[b] : cut[b + 1]].tobytes(), member[cut[b] : cut[b + 1]].tobytes())
+                    for b in full]
+            rows += [(i % buckets, None, None, links[i : i + 10_000].tobytes()) for i in range(0, len(links), 10_000)]
             for i in range(0, len(rows), 500):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, type=t) for x, t in zip(zip(*rows[i : i + 500]), (pa.int32(), pa.binary(), pa.binary()))],
-                    names=["bucket", "signatures", "members"])
+                    [pa.array(x, type=t) for x, t in
+                     zip(zip(*rows[i : i + 500]), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
+                    names=["bucket", "collapsed", "signatures", "members"])
 
         for batch in batches:
             for text in batch.column(0):
@@ -194,19 +200,22 @@ def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, bucke
             yield from packed()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures, members, links = [], [], []
+        signatures, members, collapsed, links = [], [], [], []
         for batch in batches:
-            for signature, member in zip(batch.column(1), batch.column(2)):
+            for over, signature, member in zip(*batch.columns[1:]):
                 member = np.frombuffer(member.as_py(), dtype=np.int64)
                 if signature.is_valid:
                     signatures.append(np.frombuffer(signature.as_py(), dtype=np.uint64))
                     members.append(member)
+                    collapsed.append(np.full(len(member), over.as_py()))
                 else:
                     links.append(member.reshape(-1, 2))
         if signatures:
-            signature, member, size, common = _runs(np.concatenate(signatures), np.concatenate(members), COMMON)
+            # The members that a task has collapsed are no longer known here, and one
+            # of them may be linked to a member from elsewhere: all are joined.
+            signature, member, size, over, common = _runs(*map(np.concatenate, (signatures, members, collapsed)), COMMON)
             links.append(common)
-            shared = (size > 1) & (size <= COMMON)
+            shared = (size > 1) & ~over
             signature, member = signature[shared], member[shared]
             new = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]])) if len(member) else member
             if len(new):  # many signatures have the same classes; these get the same number
@@ -223,7 +232,7 @@ def _candidate_links(docs: DataFrame, size: int, percent: int, parts: int, bucke
                 yield pa.RecordBatch.from_arrays([pa.nulls(len(u), pa.int64()), pa.array(u), pa.array(v)],
                                                  names=["team", "u", "v"])
 
-    return (docs.mapInArrow(ship, "bucket int, signatures binary, members binary")
+    return (docs.mapInArrow(ship, "bucket int, collapsed boolean, signatures binary, members binary")
             .repartition(max(1, buckets // 4), "bucket").mapInArrow(gather, "team long, u long, v long").distinct())
 
 
