@@ -25,9 +25,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: those that share four
     fifths of their five-word shingles, directly or over others.  Wordless texts
-    all stay.  Rows are told apart by their place in the files, because ids can
-    repeat."""
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    all stay.  Rows are told apart by a number, because ids can repeat.  It is
+    stored, as Spark could number them otherwise when it reads them again."""
+    placed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = jaccard_components(placed.select("_row", "text"), id_col="_row", words=5, percent=80)
     copies = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "copies")
     return placed.join(copies, "_row", "left_anti").select(*docs.columns)
