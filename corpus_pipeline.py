@@ -40,13 +40,13 @@ def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or thin out sources to their target weights."""
-    return mixed_documents(docs)
+    """Repeat or thin out sources to their target weights, with copies numbered."""
+    return mixed_documents(docs, copy_col="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Turn texts into pieces for training."""
-    return encode_documents(docs, default_model())
+    """Turn texts into pieces for training, each copy into its own."""
+    return encode_documents(docs, default_model(), copy_col="copy")
 
 
 STAGES = [

@@ -4,8 +4,8 @@ Merge-type models build a text's pieces from characters: the best merge of
 neighbours is taken from an agenda until none is left.  With dropout (Provilkov,
 Emelianenko and Voita, "BPE-Dropout", ACL 2020) each candidate is skipped with
 some probability, so a model sees the same word in several segmentations.  Here a
-keyed hash decides, not a random generator: the same seed gives the same pieces
-again.  All segmentations decode to the same text, byte for byte.
+keyed hash decides, not a random generator, for each place of each document anew:
+the same seed gives the same pieces again.  All segmentations decode to the same text, byte for byte.
 """
 
 from __future__ import annotations
@@ -14,19 +14,19 @@ import heapq
 import os
 import re
 from array import array
+from bisect import bisect_left
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.words import text_bytes, text_function
+from eventloom.llm.words import mix, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 1
-#: Segmentations that a word can get; each place in a text picks one by hash.
-VARIANTS = 2
-#: Words whose pieces a Python worker remembers.
+#: Segmentations that a Python worker remembers.
 REMEMBERED = 400_000
 
 #: Characters up to which a word's agenda is a plain list; the cost of no merge.
@@ -38,8 +38,8 @@ SPACE = "▁"
 _WORDS = re.compile(f" *[^ {SPACE}]+| +|{SPACE}")
 
 
-#: The keyed hash of a merge is the word's key with the merge's place put in, times this.
-_MIX = 0xD6E8FEB86659FD93
+#: Draws for merges that are made at a time, and the step between their hashes' inputs.
+DRAWS, _STEP = 1 << 16, np.uint64(0x9E3779B97F4A7C15)
 _MASK = 2**64 - 1
 
 
@@ -75,21 +75,29 @@ class PieceModel:
 
 
 class Encoder:
-    """Encodes texts as piece ids."""
+    """Encodes texts as piece ids.
 
-    def __init__(self, model: PieceModel, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS):
+    The merges that a text considers are counted from its start, and a hash of the
+    text, its document and this count decides which are skipped.  The pieces of a
+    word follow from which of its own merges are skipped, so they are remembered
+    by that.  Such a set is a number: bit ``k`` stands for the word's merge ``k``."""
+
+    def __init__(self, model: PieceModel, dropout: float = DROPOUT, seed: int = SEED):
         import xxhash
 
         self.model, self.seed, self.hash = model, seed, xxhash.xxh3_64_intdigest
-        self.limit = int(dropout * 2**64)
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants if dropout else 1)]
+        self.limit = min(int(dropout * 2**64), _MASK)
+        self.whole: dict[str, tuple[bytes, int]] = {}
+        self.varied: dict[tuple[str, int], tuple[bytes, int]] = {}
 
-    def segment(self, word: str, variant: int) -> list[int]:
+    def segment(self, word: str, skipped: int) -> tuple[bytes, int]:
         """Merge the characters of ``word``.  The agenda holds possible merges,
-        best score first, then from left to right."""
+        best score first, then from left to right.  Returns the piece ids and how
+        many merges were considered: less than three for each character."""
+        if word == SPACE:
+            return array("i", [self.model.bytes[b] for b in SPACE.encode()]).tobytes(), 0
         word = word.replace(" ", SPACE)
-        key = self.hash(word, self.seed + variant) if self.limit else 0
-        cuts = (self._merge_short if len(word) <= SHORT else self._merge_long)(word, key)
+        cuts, considered = (self._merge_short if len(word) <= SHORT else self._merge_long)(word, skipped)
         get, out = self.model.scores.get, []
         for start, end in zip(cuts, cuts[1:]):
             piece = word[start:end]
@@ -97,31 +105,34 @@ class Encoder:
                 out.append(found[1])
             else:
                 out += [self.model.bytes[b] for b in piece.encode()]
-        return out
+        return array("i", out).tobytes(), considered
 
-    def _merge_short(self, word: str, key: int) -> list[int]:
-        """Where pieces begin, and the end.  The agenda is a list with one place
-        for each pair of neighbours, which for few characters is faster than a
-        heap."""
-        cost, limit = self.model.costs.get, self.limit
+    def _merge_short(self, word: str, skipped: int) -> tuple[list[int], int]:
+        """Where pieces begin, and the end; merges considered.  The agenda is a
+        list with one place for each pair of neighbours, which for few characters
+        is faster than a heap."""
+        cost, considered = self.model.costs.get, 0
         cuts = list(range(len(word) + 1))
         agenda = [cost(word[i : i + 2], NEVER) for i in cuts[:-2]]
         while agenda and (best := min(agenda)) < NEVER:
             at = agenda.index(best)
-            left, right, end = cuts[at : at + 3]
-            if limit and (key ^ left ^ right << 20 ^ end << 40) * _MIX & _MASK < limit:
-                agenda[at] = NEVER
-                continue
+            considered += 1
+            if skipped:
+                skip, skipped = skipped & 1, skipped >> 1
+                if skip:
+                    agenda[at] = NEVER
+                    continue
             del cuts[at + 1], agenda[at]
             if at < len(agenda):
-                agenda[at] = cost(word[left : cuts[at + 2]], NEVER)
+                agenda[at] = cost(word[cuts[at] : cuts[at + 2]], NEVER)
             if at:
-                agenda[at - 1] = cost(word[cuts[at - 1] : end], NEVER)
-        return cuts
+                agenda[at - 1] = cost(word[cuts[at - 1] : cuts[at + 1]], NEVER)
+        return cuts, considered
 
-    def _merge_long(self, word: str, key: int) -> list[int]:
+    def _merge_long(self, word: str, skipped: int) -> tuple[list[int], int]:
         """The same with a heap, whose time grows little faster than the word."""
-        get, push, pop, n, limit = self.model.scores.get, heapq.heappush, heapq.heappop, len(word), self.limit
+        get, push, pop, n, considered = self.model.scores.get, heapq.heappush, heapq.heappop, len(word), 0
+        skips = skipped.to_bytes(3 * n // 8 + 9, "little")
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))  # by the start of a piece
         agenda = [(-found[0], i, i + 1, i + 2) for i in range(n - 1) if (found := get(word[i : i + 2]))]
         heapq.heapify(agenda)
@@ -129,7 +140,8 @@ class Encoder:
             _, left, right, end = pop(agenda)
             if ends[left] != right or ends[right] != end:
                 continue  # one of the two has been merged since
-            if limit and (key ^ left ^ right << 20 ^ end << 40) * _MIX & _MASK < limit:
+            considered += 1
+            if skips[considered - 1 >> 3] >> (considered - 1 & 7) & 1:
                 continue
             ends[left], ends[right] = end, 0
             if end < n:
@@ -141,27 +153,51 @@ class Encoder:
         cuts = [0]
         while cuts[-1] < n:
             cuts.append(ends[cuts[-1]])
-        return cuts
-
-    def _pieces(self, word: str, variant: int) -> bytes:
-        known = self.known[variant]
-        if len(known) >= REMEMBERED // len(self.known):
+        return cuts, considered
+
+    def _skips(self, key: int, n: int) -> list[float]:
+        """Which of ``n`` merges are skipped, in order, and an end that is never reached."""
+        out: list[float] = []
+        for at in range(0, n if self.limit else 0, DRAWS):
+            draws = mix(np.arange(at, min(at + DRAWS, n), dtype=np.uint64) * _STEP + np.uint64(key))
+            out += (np.flatnonzero(draws < np.uint64(self.limit)) + at).tolist()
+        return [*out, NEVER]
+
+    def _pieces(self, word: str, skips: list[float], k: int, at: int) -> tuple[bytes, int]:
+        """The segment of a word whose merges are counted from ``at``; ``k`` is the
+        place of the next skip."""
+        reach, skipped = at + 3 * len(word), 0
+        if len(word) > SHORT:
+            bits = np.zeros(3 * len(word), dtype=bool)
+            bits[np.array(skips[k : bisect_left(skips, reach, k)], dtype=np.int64) - at] = True
+            return self.segment(word, int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little"))
+        while skips[k] < reach:
+            skipped |= 1 << skips[k] - at
+            k += 1
+            if (found := self.varied.get((word, skipped))) and at + found[1] <= skips[k]:
+                return found
+        made = self.segment(word, skipped)
+        skipped &= (1 << made[1]) - 1  # later skips are those of the next words
+        known, name = (self.varied, (word, skipped)) if skipped else (self.whole, word)
+        if len(known) >= REMEMBERED // 2:
             known.clear()
-        ids = [self.model.bytes[b] for b in SPACE.encode()] if word == SPACE else self.segment(word, variant)
-        made = array("i", ids).tobytes()
-        if len(word) < 40:
-            known[word] = made
+        known[name] = made
         return made
 
-    def __call__(self, text: str) -> np.ndarray:
+    def __call__(self, text: str, document: int = 0) -> np.ndarray:
+        """``document`` tells apart documents, and copies of one, with the same text."""
         if not text:
             return np.empty(0, dtype=np.int32)
-        out, turns = [], len(self.known)
-        turn = self.hash(text[:64] + str(len(text)), self.seed) % turns
-        gets = [known.get for known in self.known]
+        skips = self._skips(self.hash(text, (self.seed + document) & _MASK), 3 * len(text) + 3)
+        out, at, k, get = [], 0, 0, self.whole.get
         for word in _WORDS.findall(" " + text):
-            out.append(gets[turn](word) or self._pieces(word, turn))
-            turn = (turn + 1) % turns
+            found = get(word)
+            if found is None or skips[k] < at + found[1]:
+                found = self._pieces(word, skips, k, at)
+            out.append(found[0])
+            at += found[1]
+            while skips[k] < at:
+                k += 1
         return np.frombuffer(b"".join(out), dtype=np.int32)
 
 
@@ -175,16 +211,19 @@ def default_model() -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", dropout: float = DROPOUT,
-                  seed: int = SEED) -> Column:
+                  seed: int = SEED, key_cols: Sequence[str] = ()) -> Column:
     """Piece ids (array<int>) of each text of ``docs``; null for a null text,
-    none for an empty one."""
+    none for an empty one.  Equal texts get pieces of their own if they differ in
+    ``key_cols``."""
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary
 
-    def make():
+    @F.arrow_udf("array<int>")
+    def run(texts: pa.Array, documents: pa.Array) -> pa.Array:
         encoder = sent.value.encoder(dropout, seed)
-        return lambda text: None if text is None else encoder(text.decode("utf-8", "replace"))
+        return pa.array([None if text is None else encoder(text.decode("utf-8", "replace"), document)
+                         for text, document in zip(texts.to_pylist(), documents.to_pylist())], type=pa.list_(pa.int32()))
 
-    return text_function(make, "array<int>")(text_bytes(text_col))
+    return run(text_bytes(text_col), F.xxhash64(F.lit(seed), *[docs[c] for c in key_cols]))
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_col: str = "pieces") -> Column:
@@ -199,14 +238,15 @@ def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_col: str = "piec
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",
-                     dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
+                     dropout: float = DROPOUT, seed: int = SEED, copy_col: str | None = None) -> DataFrame:
     """Encode every document and decode it again: ``doc_id``, ``pieces``,
     ``n_pieces``, ``lossless`` (the pieces give back the text).
 
     Null texts have null pieces, empty texts none.  Repeated rows get the same
-    pieces.  Other columns are not read."""
+    pieces, unless ``copy_col`` numbers them.  Other columns are not read."""
+    keys = [id_col, copy_col] if copy_col else [id_col]
     coded = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"),
-                        encode_pieces(docs, model, text_col, dropout, seed).alias("pieces"))
+                        encode_pieces(docs, model, text_col, dropout, seed, keys).alias("pieces"))
     return coded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"),
                         decode_pieces(coded, model).eqNullSafe(F.col("text")).alias("lossless"))
 

@@ -105,16 +105,19 @@ def repetitions() -> Column:
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                    **settings) -> DataFrame:
+                    copy_col: str | None = None, **settings) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, with
-    their own columns.  ``settings`` as in :func:`mixing_plan`."""
+    their own columns and, as ``copy_col``, the number of the copy (from 1).
+    ``settings`` as in :func:`mixing_plan`."""
+    copy = [F.col("_copy").alias(copy_col)] if copy_col else []
     _, plan = mixing_plan(docs, id_col, text_col, source_col, **settings)
     plan = plan.select(F.struct("*").alias("_plan"))
     taken = (docs.withColumn("_draw", _draw(id_col, text_col, settings.get("seed", SEED)))
              .join(plan, docs[source_col].cast("string").eqNullSafe(F.col("_plan.source"))))
     times = F.col("_plan.whole") + F.coalesce((F.col("_draw") <= F.col("_plan.last")).cast("int"), F.lit(0))
     return (taken.withColumn("_times", times).where("_times > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns]))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times")))
+            .select(*[docs[c] for c in docs.columns], *copy))
 
 
 def mix_report(docs: DataFrame, **settings) -> DataFrame:
