@@ -32,7 +32,8 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What can be a node: digits with what is written between them, and words with an @.
-_NODE = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}|[^\s@]{1,64}@[^\s@]{1,255}")
+_NUMBER = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}")
+_NODE = re.compile(_NUMBER.pattern + r"|[^\s@]{1,64}@[^\s@]{1,255}")
 _ANY = re.compile(r"[0-9@]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -124,7 +125,7 @@ def build_graph(text: str, found: list[Span]) -> Graph:
     nodes = {(s.start, s.end): s.kind for s in found}
     taken = sorted((s.start, s.end) for s in found)
     at = 0
-    for m in _NODE.finditer(text):
+    for m in (_NODE if "@" in text else _NUMBER).finditer(text):
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
         if at == len(taken) or taken[at][0] >= m.end():
@@ -216,17 +217,11 @@ def marginals(graph: Graph, weights: Weights, rounds: int = ROUNDS) -> np.ndarra
 def find_private(text: str, weights: Weights) -> tuple[list[Span], list[Span]]:
     """Spans that patterns find, and those with what the model adds."""
     found = find_patterns(text)
-    if not found:
-        return found, found  # nothing to agree with
     graph = build_graph(text, found)
     if (graph.known >= 0).all():
         return found, found
-    # A node far from all found ones keeps its own label; only alike ones can be
-    # drawn to a kind, so the rest needs no messages.
-    p = marginals(graph, weights)
-    linked = set(graph.alike.ravel().tolist())
-    more = [Span(s, int(q[:-1].argmax()), e) for i, ((s, e), k, q) in enumerate(zip(graph.spans, graph.known, p))
-            if k < 0 and i in linked and q[:-1].max() >= SURE]
+    more = [Span(s, int(q[:-1].argmax()), e) for (s, e), k, q in zip(graph.spans, graph.known, marginals(graph, weights))
+            if k < 0 and q[:-1].max() >= SURE]
     return found, sorted(found + more)
 
 
