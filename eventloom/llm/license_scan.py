@@ -1,24 +1,24 @@
 """License scan by diagonal voting.
 
-Every run of a few words in a text is hashed and joined to the same runs in
-license templates.  A hit at word ``p`` of the text and word ``t`` of the template
-votes for the diagonal ``p - t``: the place where the template would begin.
-Changed, missing or added words move later votes to a neighbouring diagonal, so
-neighbours are merged.  A merged diagonal is a find if its votes cover enough of
-the template within about its length.
+Every run of a few words in a text is looked up among the runs of license
+templates.  A hit at word ``p`` of the text and word ``t`` of the template votes
+for the diagonal ``p - t``: the place where the template would begin.  Changed,
+missing or added words move later votes to a neighbouring diagonal, so neighbours
+count together.  A few votes nominate a place; there, the words of the text are
+aligned with those of the template, and enough of them must match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm.words import WordHasher, rolling, text_bytes
+from eventloom.llm.words import WordHasher, map_rows, rolling, text_bytes
 
 
 class Template(NamedTuple):
@@ -58,8 +58,14 @@ NOTICES = (
     Template("public-domain", "this is free and unencumbered software released into the public domain"),
 )
 
-#: Words in a run, share of a notice that must be found, share of its length by which it may shift.
-RUN, COVERED, SHIFT = 3, 0.7, 0.15
+#: Words that tell licenses apart.  A notice has those of its template and no others.
+NAMING = ("apache mit bsd isc mozilla lesser affero nc sa nd attribution noncommercial sharealike noderivatives "
+          "noderivs 1 2 3 4")
+
+#: Words in a run, and in one of a notice of fewer than ``SHORT`` words; votes that nominate a place.
+RUN, SHORT_RUN, SHORT, VOTES = 3, 2, 12, 2
+#: Share of words that must match, share of a notice's length by which it may shift.
+COVERED, SHIFT = 0.7, 0.15
 
 #: Words are letters, digits and everything beyond ASCII.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -67,41 +73,87 @@ SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61),
 MOST_RUNS = 1_000_000
 
 
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    return rolling(words, size).astype(np.int64)
-
-
-def _template_runs(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    hasher, rows = WordHasher(SEPARATORS), [(0, -1, 0, 0, 0)]  # the first joins every document once
-    for k, template in enumerate(templates):
-        words = hasher.hashes(template.text.encode())
-        size = min(RUN, len(words))
-        if size < 2:
-            raise ValueError(f"a template needs two words or more: {template.text!r}")
-        rows += [(int(h), k, t, size, len(words)) for t, h in enumerate(_runs(words, size))]
-    if len(rows) > MOST_RUNS:
-        raise ValueError(f"{len(rows)} runs of words in the templates; {MOST_RUNS} can be sent to every executor")
-    return spark.createDataFrame(rows, "run long, template int, t int, size int, length int")
-
-
-def _document_runs(docs: DataFrame) -> DataFrame:
-    """For each document the hashes of its runs: two words, then ``RUN`` words,
-    then a 0."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def align(words: list[int], template: list[int]) -> tuple[int, int, int]:
+    """Where in ``words`` the template matches best: start, end, and how many words
+    match in order.  Of places with as many, the one with the fewest changes."""
+    row = [(0, 0, 0)] * (len(words) + 1)  # score, matches, minus the first match
+    for word in template:
+        new = [(row[0][0] - 1, 0, 0)]
+        for j, other in enumerate(words):
+            score, matches, start = row[j]
+            missing, added = row[j + 1], new[j]
+            best = max((missing[0] - 1, *missing[1:]), (added[0] - (added[1] > 0), *added[1:]))
+            if word == other:
+                best = max(best, (score + 1000, matches + 1, start if matches else -j))
+            elif matches:
+                best = max(best, (score - 1, matches, start))
+            new.append(best)
+        row = new
+    end = max(range(len(row)), key=lambda j: row[j][0])
+    return -row[end][2], end, row[end][1]
+
+
+class Matcher:
+    """Finds templates in the hashed words of a text."""
+
+    def __init__(self, templates: Sequence[Template], covered: float, shift: float):
         hasher = WordHasher(SEPARATORS)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                words = [hasher.hashes(x.as_py()) for x in part.column(2)]
-                hashes = [np.concatenate([_runs(w, 2), _runs(w, RUN), np.zeros(1, np.int64)]) for w in words]
-                ends = np.concatenate([[0], np.cumsum([len(h) for h in hashes])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([len(w) for w in words], type=pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes)))],
-                    names=["row", "doc_id", "n_words", "runs"])
-
-    return docs.mapInArrow(run, "row long, doc_id long, n_words long, runs array<long>")
+        self.covered, self.shift, self.phrase = covered, shift, [t.phrase for t in templates]
+        self.templates = [hasher.hashes(t.text.encode()).tolist() for t in templates]
+        self.naming = set(hasher.hashes(NAMING.encode()).tolist())
+        self.runs: dict[int, dict[int, list[tuple[int, int]]]] = {SHORT_RUN: {}, RUN: {}}
+        for k, words in enumerate(self.templates):
+            if len(words) < 2:
+                raise ValueError(f"a template needs two words or more: {templates[k].text!r}")
+            size = SHORT_RUN if len(words) < SHORT else RUN
+            runs = rolling(np.array(words, dtype=np.uint64), size).tolist()
+            for t, run in enumerate(runs[:1] if self.phrase[k] else runs):
+                self.runs[size].setdefault(run, []).append((k, t))
+        if (n := sum(map(len, self.runs.values()))) > MOST_RUNS:
+            raise ValueError(f"{n} runs of words in the templates; {MOST_RUNS} can be sent to every executor")
+        self.sorted = {size: np.array(sorted(runs), dtype=np.uint64) for size, runs in self.runs.items() if runs}
+
+    def _notices(self, words: np.ndarray, k: int, votes: list[tuple[int, int]]) -> list[tuple[int, int, int, float]]:
+        template, found, i = self.templates[k], [], 0
+        slack = max(2, ceil(len(template) * self.shift))
+        names = self.naming.intersection(template)
+        votes.sort()
+        while i < len(votes):
+            j = i + 1
+            while j < len(votes) and votes[j][0] - votes[i][0] <= slack:
+                j += 1
+            if len({t for _, t in votes[i:j]}) < min(VOTES, len(template) - 1):
+                i += 1
+                continue
+            low = max(0, votes[i][0] - slack)
+            near = words[low : votes[j - 1][0] + len(template) + slack].tolist()
+            start, end, matches = align(near, template)
+            share = matches / max(len(template), end - start)
+            if share >= self.covered and self.naming.intersection(near[start:end]) == names:
+                found.append((low + start, low + end, k, share))
+            i = j
+        kept: list[tuple[int, int, int, float]] = []
+        for one in sorted(found, key=lambda x: (-x[3], x[0])):  # of finds that overlap, the best
+            if all(one[1] <= other[0] or other[1] <= one[0] for other in kept):
+                kept.append(one)
+        return kept
+
+    def __call__(self, words: np.ndarray) -> list[tuple[int, int, int, float]]:
+        votes: dict[int, list[tuple[int, int]]] = {}
+        for size, known in self.sorted.items():
+            runs = rolling(words, size)
+            hit = known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs
+            for p in np.flatnonzero(hit).tolist():
+                for k, t in self.runs[size][int(runs[p])]:
+                    votes.setdefault(k, []).append((p - t, t))
+        found = []
+        for k, places in votes.items():
+            if self.phrase[k]:
+                n = len(self.templates[k])
+                found += [(p, p + n, k, 1.0) for p, _ in places if words[p : p + n].tolist() == self.templates[k]]
+            else:
+                found += self._notices(words, k, places)
+        return sorted(found)
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,37 +163,22 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Returns one row for each input row: ``doc_id``, ``n_words`` and ``found``, an
     array of structs: ``start`` and ``end`` (words from 0, end exclusive),
-    ``template`` (place in ``templates``) and ``share`` (of the template that was
-    found).  Null texts count as empty; documents without a find have an empty
+    ``template`` (place in ``templates``) and ``share`` (of the words that match).  Null texts count as empty; documents without a find have an empty
     array.  Repeated rows are scanned each for itself."""
-    spark = docs.sparkSession
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_col].cast("long").alias("doc_id"),
-                       text_bytes(text_col).alias("text"))
-    pairs = F.greatest(F.col("n_words") - 1, F.lit(0))
-    hits = (_document_runs(rows).select("row", "doc_id", "n_words", F.posexplode("runs").alias("place", "run"))
-            .join(F.broadcast(_template_runs(spark, templates)), "run")
-            .withColumn("p", F.when(F.col("size") == 2, F.col("place")).otherwise(F.col("place") - pairs)))
-    key = ["row", "doc_id", "n_words", "template", "length", "size"]
-    # Runs of two words and of RUN words share one array; the size tells which
-    # half a hit must be in.
-    in_half = (F.col("template") < 0) | ((F.col("size") == 2) == (F.col("place") < pairs))
-    votes = (hits.where(in_half).withColumn("diagonal", F.when(F.col("template") < 0, 0).otherwise(F.col("p") - F.col("t")))
-             .groupBy(*key, "diagonal").agg(F.collect_set("t").alias("voted"), F.min("p").alias("low"),
-                                            F.max("p").alias("high")))
-    order = Window.partitionBy("row", "template").orderBy("diagonal")
-    far = F.col("diagonal") - F.lag("diagonal").over(order) > F.floor(F.col("length") * shift)
-    merged = (votes.withColumn("new", F.coalesce(far, F.lit(True)).cast("int"))
-              .withColumn("island", F.sum("new").over(order)).groupBy(*key, "island")
-              .agg(F.min("low").alias("start"), (F.max("high") + F.first("size")).alias("end"),
-                   F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("votes")))
-    runs = F.greatest(F.col("length") - F.col("size") + 1, F.lit(1))
-    share = F.col("votes") / runs
-    verified = ((F.col("template") >= 0) & (share >= covered)
-                & (F.col("end") - F.col("start") <= F.ceil(F.col("length") * (1 + shift))))
-    return (merged.groupBy("row", "doc_id", "n_words")
-            .agg(F.array_sort(F.collect_list(F.when(verified, F.struct(
-                F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "template",
-                share.alias("share"))))).alias("found")).drop("row"))
+    matcher = Matcher(templates, covered, shift)
+
+    def make():
+        hasher = WordHasher(SEPARATORS)
+
+        def one(row):
+            words = hasher.hashes(row[1])
+            found = [dict(zip(("start", "end", "template", "share"), x)) for x in matcher(words)]
+            return row[0], len(words), found
+
+        return one
+
+    return map_rows(docs.select(docs[id_col].cast("long").alias("doc_id"), text_bytes(text_col)), make,
+                    "doc_id long, n_words long, found array<struct<start: long, end: long, template: int, share: double>>")
 
 
 def license_digest(found: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
