@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, data_dir
+from comparing import assert_same_bag, data_dir
 from eventloom import catalog as c
 from eventloom.plans.models import core_events
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_bag, data_dir
+from comparing import assert_same_bag, data_dir
 from eventloom import catalog as c
 from eventloom.operators.components import connected_components
 

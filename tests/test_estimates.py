@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import duck
+from comparing import duck
 from eventloom import catalog as c
 from eventloom.plans.models import EVENTS_SQL
 

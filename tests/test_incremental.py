@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same_bag
+from comparing import assert_same_bag
 from eventloom.plans.refresh import full_refresh, incremental_refresh, read_models
 from eventloom.storage import TableStore
 

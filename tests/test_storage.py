@@ -3,7 +3,7 @@
 import datetime as dt
 import tempfile
 
-from conftest import assert_same_bag
+from comparing import assert_same_bag
 from eventloom.plans.models import EVENTS_SCHEMA
 from eventloom.storage import DatePartitionedTable, TableStore
 

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, duck
+from comparing import assert_same_bag, duck
 from eventloom import catalog as c
 from eventloom.sources.raw import RAW_SCHEMA, RawTable
 from eventloom.storage import TableStore

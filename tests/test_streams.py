@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_bag, data_dir, duck
+from comparing import assert_same_bag, data_dir, duck
 from eventloom import catalog as c
 from eventloom.plans.models import core_events, long_form
 from eventloom.plans.refresh import read_models
