@@ -62,12 +62,12 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, source, text in zip(*(batch.column(k) for k in range(3))):
-                group = lang.as_py(), source.as_py()
-                terms = Counter()
+                group, terms = (lang.as_py(), source.as_py()), set()
                 for piece in _pieces(text.as_py().translate(_TERMS)):
-                    terms.update(piece.split())
-                n[group].update(terms)
-                documents[group].update(terms.keys())
+                    found = piece.split()
+                    n[group].update(found)
+                    terms.update(found)
+                documents[group].update(terms)
             if sum(map(len, n.values())) > HELD:
                 yield from counted()
         yield from counted()
