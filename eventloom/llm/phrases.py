@@ -37,12 +37,11 @@ def word_windows(docs: DataFrame) -> DataFrame:
 
         def counted():
             for lang, windows in held.items():
-                found = list(windows.items())
-                for i in range(0, len(found), 50_000):
-                    keys, n = zip(*found[i : i + 50_000])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(n)), *[pa.array(words, pa.binary()) for words in zip(*keys)], pa.array(n, pa.int64())],
-                        names=["lang", "first", "second", "third", "n"])
+                words = [pa.array(column, pa.binary()) for column in zip(*windows)] or [pa.array([], pa.binary())] * 3
+                counts = pa.array(windows.values(), pa.int64(), size=len(windows))
+                table = pa.table([pa.repeat(lang, len(windows)), *words, counts], names=["lang", "first", "second", "third", "n"])
+                # In order, neighbours begin alike, and the shuffle compresses them to half the size.
+                yield from table.sort_by([(c, "ascending") for c in ("first", "second", "third")]).to_batches(50_000)
             held.clear()
 
         for batch in batches:
@@ -66,19 +65,18 @@ def phrase_counts(windows: DataFrame, least: int) -> DataFrame:
     """Phrases of one to three words that occur at least ``least`` times: ``lang``,
     ``words``, ``n``; and one row without words for all of a language.
 
-    Windows are dealt out by their first two words once.  Sums over these need no
-    other shuffle, and sums over one word start from one row for each pair."""
-    dealt = windows.repartition("lang", "first", "second")
-    longest = dealt.groupBy("lang", "first", "second", "third").agg(F.sum("n").alias("n"))
-    often = F.when((F.col("third") != "") & (F.col("n") >= least), F.struct("third", "n"))
-    pairs = longest.groupBy("lang", "first", "second").agg(F.sum("n").alias("n"), F.collect_list(often).alias("thirds"))
-    frequent = pairs.where((F.col("second") != "") & (F.col("n") >= least)).select("lang", F.inline(F.concat(
-        F.array(F.struct(F.array("first", "second").alias("words"), "n")),
-        F.transform("thirds", lambda t: F.struct(F.array("first", "second", t["third"]).alias("words"), t["n"].alias("n"))))))
-    shorter = pairs.rollup("lang", "first").agg(F.sum("n").alias("n")).where(F.col("lang").isNotNull())
-    singles = (shorter.where(F.col("first").isNull() | (F.col("n") >= least))
-               .select("lang", F.filter(F.array("first"), lambda w: w.isNotNull()).alias("words"), "n"))
-    return frequent.union(singles)
+    Windows are dealt out by their first two words once, so pairs are complete where they
+    are.  Words that end a rarer phrase are blanked there, and the rollup of all prefixes
+    starts from few rows."""
+    longest = (windows.repartition("lang", "first", "second").groupBy("lang", "first", "second", "third")
+               .agg(F.sum("n").alias("n")))
+    pair = F.sum("n").over(Window.partitionBy("lang", "first", "second")) >= least
+    often = longest.select("lang", "first", F.when(pair, F.col("second")).otherwise("").alias("second"),
+                           F.when(F.col("n") >= least, F.col("third")).otherwise("").alias("third"), "n")
+    sums = often.rollup("lang", "first", "second", "third").agg(F.sum("n").alias("n")).where(F.col("lang").isNotNull())
+    words = F.filter(F.array("first", "second", "third"), lambda w: w.isNotNull())
+    return (sums.select("lang", words.alias("words"), "n")
+            .where(~F.array_contains("words", "") & ((F.size("words") == 0) | (F.col("n") >= least))))
 
 
 def cohesion(n: Column, left: Column, right: Column) -> Column:
