@@ -30,6 +30,7 @@ from eventloom.plans.models import (
     parse_events,
     unique_events,
 )
+from eventloom.plans.recovery import model_group, recover_late_events, refresh_numbered_fact
 from eventloom.plans.refresh import fact_table, full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
 from eventloom.sources.files import read_parquet
@@ -147,6 +148,25 @@ def incremental_refresh_targets(spark: SparkSession, tables_dir: str) -> DataFra
     return long_form(result.tables)
 
 
+def _target_group(spark: SparkSession, tables_dir: str, name: str):
+    return model_group(spark, new_workspace(spark, name), {n: table_path(tables_dir, t) for n, t in TARGETS.items()})
+
+
+def late_event_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the events that the fact's mark has shut out to the targets, and correct
+    the identity rows they touch; long form."""
+    group = _target_group(spark, tables_dir, "late_recovery")
+    recover_late_events(raw_events(spark, tables_dir), group)
+    return long_form({name: group.read(name) for name in MODEL_TABLES})
+
+
+def numbered_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the fact target up to date, with missing ids numbered from two counters."""
+    group = _target_group(spark, tables_dir, "numbered_fact")
+    refresh_numbered_fact(raw_events(spark, tables_dir), group)
+    return group.read("events")
+
+
 def backfill_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the older history file and the pending poll records to the raw
     table, then rebuild the four tables from it; long form."""
