@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.operators import patches as pt
 from eventloom.operators import quality as q
 from eventloom.operators import reconcile as rc
 from eventloom.operators import sketches as sk
@@ -34,6 +35,7 @@ from eventloom.plans.recovery import model_group, recover_late_events, refresh_n
 from eventloom.plans.refresh import fact_table, full_refresh, incremental_refresh
 from eventloom.sources import pages as pg
 from eventloom.sources.files import read_parquet
+from eventloom.sources.history_files import load_report, read_history_files
 from eventloom.sources.raw import (
     RAW_SCHEMA,
     RawTable,
@@ -286,6 +288,21 @@ def history_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.append(history_records(read_history(spark, path)), "history")
 
 
+def history_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load many history files, some damaged, into the raw table as one load, and
+    report for each what was loaded and what was lost."""
+    ws = new_workspace(spark, "history_files")
+    store, files = TableStore(spark, f"{ws}/reports"), read(spark, tables_dir, "history_files")
+    found = read_history_files(files)
+    store.write("rows", found)
+    rows = store.read("rows", found.schema)
+    RawTable(spark, table_path(tables_dir, "raw_events"), f"{ws}/raw").append(
+        history_records(rows.where("not is_file")), "history")
+    report = load_report(files, rows)
+    store.write("load_report", report)
+    return store.read("load_report", report.schema)
+
+
 def raw_load_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the raw table's loads into few files partitioned by event date,
     keeping every row and its load.  The new version shows once it is complete."""
@@ -392,6 +409,11 @@ def account_recency_rank(spark, tables_dir):
     return an.account_recency_rank(events_of(spark, tables_dir))
 
 
+def account_retention(spark, tables_dir):
+    """Accounts of each first week that have an event in later weeks."""
+    return activity.account_retention(events_of(spark, tables_dir, keep=()))
+
+
 def account_sessions(spark, tables_dir):
     """Each account's activity split where it was idle for over 30 minutes."""
     return activity.account_sessions(events_of(spark, tables_dir, keep=()))
@@ -547,6 +569,33 @@ def apply_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("patched", patched.schema)
 
 
+def apply_schema_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make a patch from local to a snapshot with other columns, store it, and apply
+    the stored patch to local; writes the patched table."""
+    local = map_version(spark, tables_dir, "local")
+    store = TableStore(spark, new_workspace(spark, "schema_patch"))
+    patch = {}
+    for name, part in zip(("columns", "rows"), pt.schema_patch(local, read(spark, tables_dir, "map_drift"), "account_id")):
+        store.write(f"patch_{name}", part)
+        patch[name] = store.read(f"patch_{name}", part.schema)
+    patched = pt.apply_schema_patch(local, patch["columns"], patch["rows"], "account_id")
+    store.write("patched", patched)
+    return store.read("patched", patched.schema)
+
+
+def apply_patch_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patch remote, which was edited since, with diff(parent, local); writes the patched
+    table, the conflicts, and the updates whose key remote lacks."""
+    parent, local, remote = (map_version(spark, tables_dir, v) for v in ("parent", "local", "remote"))
+    store = TableStore(spark, new_workspace(spark, "checked_patch"))
+    diff = rc.diff_rows(parent, local, "account_id", MAP_VALUES)
+    store.write("patch", diff)
+    diff = store.read("patch", diff.schema)
+    for name, made in (("patched", pt.apply_patch_checked), ("conflicts", pt.patch_conflicts), ("missing", pt.missing_updates)):
+        store.write(name, made(remote, diff, "account_id"))
+    return store.read("patched", pt.apply_patch_checked(remote, diff, "account_id").schema)
+
+
 def merge_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge local and remote against parent; writes the merged table and
     the conflicting cells."""
@@ -764,6 +813,18 @@ def daily_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_counts_result(spark, f"{ws}/out")
 
 
+def api_poll_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poll growing API sessions as a stream into the raw table, each record once."""
+    from eventloom.streaming.polls import delivered_records, poll_stream
+    from eventloom.streaming.sources import stream_table
+
+    ws = new_workspace(spark, "api_poll")
+    path = table_path(tables_dir, "live_pages")
+    store, raw = TableStore(spark, f"{ws}/state"), RawTable(spark, table_path(tables_dir, "raw_events"), f"{ws}/raw")
+    poll_stream(stream_table(spark, path, spark.read.parquet(path).schema), store, raw, f"{ws}/checkpoint")
+    return delivered_records(store)
+
+
 def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest poll sessions from the page log as a stream into the raw table."""
     from eventloom.streaming.feed import feed_ingest_stream as run

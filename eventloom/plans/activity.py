@@ -14,6 +14,20 @@ from eventloom.plans.analytics import with_real_ids
 from eventloom.plans.models import EVENTS_SQL
 
 
+def account_retention(events: DataFrame) -> DataFrame:
+    """How many accounts come back: cohort_week (Monday of the week of an account's first
+    event), weeks_later, accounts (all of the cohort), active (those with an event in that
+    week).  Real accounts and events with a time only."""
+    weeks = (with_real_ids(events).where(F.col("real_account").isNotNull() & F.col("created_at").isNotNull())
+             .select("real_account", F.to_date(F.date_trunc("week", "created_at")).alias("week")).distinct())
+    first = weeks.groupBy("real_account").agg(F.min("week").alias("cohort_week"))
+    active = (weeks.join(first, "real_account")
+              .withColumn("weeks_later", F.call_function("div", F.date_diff("week", "cohort_week"), F.lit(7)).cast("int"))
+              .groupBy("cohort_week", "weeks_later").agg(F.count("*").alias("active")))
+    accounts = first.groupBy("cohort_week").agg(F.count("*").alias("accounts"))
+    return active.join(accounts, "cohort_week").select("cohort_week", "weeks_later", "accounts", "active")
+
+
 def account_sessions(events: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     """Sessions of each real account: account_id, started_at, ended_at, events,
     devices (distinct real ones).
@@ -67,3 +81,14 @@ ATTRIBUTE_ANONYMOUS_EVENTS_SQL = EVENTS_SQL + """
 SELECT a.event_id, a.device_id, a.created_at, s.account_id, s.created_at AS seen_at
 FROM anonymous a ASOF LEFT JOIN seen s ON a.device_id = s.device_id AND a.created_at >= s.created_at
 """
+
+ACCOUNT_RETENTION_SQL = EVENTS_SQL + """, weeks AS (
+  SELECT DISTINCT account_id, date_trunc('week', created_at)::DATE AS week FROM ev
+  WHERE account_id <> '' AND created_at IS NOT NULL
+), cohorts AS (
+  SELECT account_id, week, min(week) OVER (PARTITION BY account_id) AS cohort_week FROM weeks
+)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later,
+       (SELECT count(DISTINCT account_id) FROM cohorts c WHERE c.cohort_week = o.cohort_week) AS accounts, count(*) AS active
+FROM cohorts o GROUP BY cohort_week, week
+"""
