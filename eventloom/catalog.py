@@ -36,6 +36,7 @@ from eventloom.plans.refresh import fact_table, full_refresh, incremental_refres
 from eventloom.sources import pages as pg
 from eventloom.sources.files import read_parquet
 from eventloom.sources.history_files import load_report, read_history_files
+from eventloom.sources.live_scan import most_attempts, scan_logged
 from eventloom.sources.raw import (
     RAW_SCHEMA,
     RawTable,
@@ -498,6 +499,18 @@ def api_paged_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pg.paged_scan(decoded)
 
 
+def api_live_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan whole sessions through the client of a live scan, with the page log in the
+    API's place; failed sessions are written to a report with the page that failed."""
+    log = read(spark, tables_dir, "feed_pages")
+    store = TableStore(spark, new_workspace(spark, "live_scan"))
+    attempts = scan_logged(log, retries=most_attempts(log))
+    store.write("attempts", attempts)
+    decoded = checkpoint(pg.decode_page_log(store.read("attempts", attempts.schema)))
+    store.write("failed_sessions", pg.scan_sessions(decoded).where(~F.col("complete")).select("label", "failed_page"))
+    return pg.paged_scan(decoded).select("label", "page_number", "pos", "record")
+
+
 def api_time_range_scan(spark, tables_dir):
     """Records of bounded sessions inside the bounds they requested."""
     return pg.time_range_scan(decoded_pages(spark, tables_dir))

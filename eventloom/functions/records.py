@@ -84,6 +84,20 @@ def field_text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, _path(key), "string")
 
 
+def long_integer(text: Column, key: str) -> Column:
+    """The digits of member ``key`` in the record's ``text`` when it is an integer.  A VARIANT
+    turns integers of more than 38 digits into doubles."""
+    digits = F.get_json_object(text, _path(key))
+    return F.when(digits.rlike(r"\A-?[0-9]+\z"), digits)
+
+
+def exact_text(v: Column, key: str, text: Column) -> Column:
+    """``field_text`` that keeps all digits of integers of any length.  ``text``: the record's."""
+    read = field_text(v, key)
+    rounded = read.contains("E") & (field_type(v, key) == "DOUBLE")
+    return F.when(rounded, F.coalesce(long_integer(text, key), read)).otherwise(read)
+
+
 def field_epoch_ns(v: Column, key: str = "created_at") -> Column:
     """Member ``key`` as epoch nanoseconds when it is a JSON integer or a
     string of ASCII digits; null for any other value."""
@@ -95,14 +109,15 @@ def field_epoch_ns(v: Column, key: str = "created_at") -> Column:
     )
 
 
-def created_at_form(v: Column, key: str = "created_at") -> Column:
-    """Classify the form of member ``key`` of a parsed object ``v``:
+def created_at_form(v: Column, text: Column, key: str = "created_at") -> Column:
+    """Classify the form of member ``key`` of a parsed object ``v`` with its ``text``:
     absent, null, integer, digit_string, other_string or other_type."""
     t = field_type(v, key)
     return (
         F.when(t.isNull(), F.lit("absent"))
         .when(t == "VOID", F.lit("null"))
         .when((t == "BIGINT") | t.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2}),0\)$"), F.lit("integer"))
+        .when((t == "DOUBLE") & long_integer(text, key).isNotNull(), F.lit("integer"))
         .when((t == "STRING") & field_text(v, key).rlike(r"\A[0-9]+\z"), F.lit("digit_string"))
         .when(t == "STRING", F.lit("other_string"))
         .otherwise(F.lit("other_type"))
@@ -158,9 +173,9 @@ def record_columns(v: Column, raw_text: Column) -> dict[str, Column]:
     ``event_id`` is filled from a SHA-256 of its raw text, so equal texts get
     equal placeholders and different texts different ones.
     """
-    event_id = field_text(v, "event_id")
-    account = field_text(v, "account_id")
-    device = field_text(v, "device_id")
+    event_id = exact_text(v, "event_id", raw_text)
+    account = exact_text(v, "account_id", raw_text)
+    device = exact_text(v, "device_id", raw_text)
     ns = field_epoch_ns(v, "created_at")
     surrogate = F.coalesce(event_id, F.sha2(raw_text, 256))
     cov = fill_missing_id(account, surrogate)

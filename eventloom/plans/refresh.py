@@ -20,6 +20,7 @@ from eventloom.plans.models import (
     device_to_person_dim,
     persons_dim,
 )
+from eventloom.sources.raw import RawTable
 from eventloom.storage import DatePartitionedTable, TableStore
 
 DIMENSION_BUILDERS = {
@@ -76,11 +77,14 @@ def full_refresh(raw: DataFrame, store: TableStore, run_checks: bool = True) ->
     return RefreshResult(tables, report)
 
 
-def refresh_fact(raw: DataFrame, store: TableStore) -> bool:
+def refresh_fact(raw: DataFrame | RawTable, store: TableStore) -> bool:
     """Upsert raw events past the fact's mark into the fact; False when
-    nothing passed the mark and the fact was left as it was."""
+    nothing passed the mark and the fact was left as it was.  Of a raw table,
+    only loads with events past the mark are opened."""
     fact = fact_table(store)
     mark = fact.max_time("created_at")
+    if isinstance(raw, RawTable):
+        raw = raw.read_past(mark)
     # The load's accepted rows are used three times (emptiness, touched
     # dates, the rewrite); caching them parses the load once.
     new = core_events(raw).where(passes_mark(mark)).persist()
@@ -110,7 +114,7 @@ def refresh_dimension(name: str, store: TableStore) -> bool:
     return True
 
 
-def incremental_refresh(raw: DataFrame, store: TableStore) -> RefreshResult:
+def incremental_refresh(raw: DataFrame | RawTable, store: TableStore) -> RefreshResult:
     """Bring the fact and the three identity tables up to date from ``raw``,
     each past its own high-water mark.  Rerunning with no new raw rows
     changes nothing."""

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from eventloom.functions.records import epoch_ns_to_timestamp, field_epoch_ns, is_object, parse_select, strict_json
 from eventloom.operators.marks import ntz_literal
-from eventloom.storage import _fs
+from eventloom.storage import SmallState, _fs
 
 RAW_SCHEMA = StructType([
     StructField("raw_events", StringType()),
@@ -116,6 +116,32 @@ class RawTable:
             return self.spark.createDataFrame([], RAW_SCHEMA)
         return self.spark.read.schema(RAW_SCHEMA).parquet(*paths)
 
+    def read_past(self, mark: dt.datetime | None) -> DataFrame:
+        """The table without appended loads whose events are all at or before ``mark``.
+
+        Each load's latest event time is looked up once and saved with the time at which the
+        load was written, so one that is replaced is looked up again."""
+        if mark is None:
+            return self.read()
+        fs, p = _fs(self.spark, f"{self.root}/loads")
+        written = {st.getPath().getName(): (st.getPath().toString(), fs.getFileStatus(st.getPath().suffix("/_SUCCESS")).getModificationTime())
+                   for st in (fs.listStatus(p) if fs.exists(p) else [])
+                   if st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS"))}
+        saved = SmallState(self.spark, f"{self.root}/load_times")
+        times = saved.read(default={})
+        fresh = {name: at for name, (_, at) in written.items() if times.get(name, [None])[0] != at}
+        if fresh:
+            rows = self.spark.read.schema(RAW_SCHEMA).parquet(*[written[name][0] for name in fresh])
+            parsed = parse_select(rows, "batch_id", F.explode(F.array(strict_json("raw_events"))).alias("_v"))
+            time = F.when(is_object(F.col("_v")), epoch_ns_to_timestamp(field_epoch_ns(F.col("_v"))))
+            latest = {f"{row[0]:012d}": row[1] for row in parsed.groupBy("batch_id").agg(F.max(time)).collect()}
+            times |= {name: [at, latest[name].isoformat() if latest.get(name) else None] for name, at in fresh.items()}
+            saved.write(times, (saved.versions() or [-1])[-1] + 1)
+        late = [path for name, (path, _) in sorted(written.items())
+                if times[name][1] and dt.datetime.fromisoformat(times[name][1]) > mark]
+        paths = ([self.base] if self.base else []) + late
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], RAW_SCHEMA)
+
     def next_batch_id(self) -> int:
         """One past the largest batch_id in the table (1 for an empty table)."""
         m = self.read().agg(F.max("batch_id").alias("m")).first()["m"]
