@@ -27,7 +27,9 @@ from eventloom.llm.words import mix, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 1
 #: Segmentations that a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Texts that are encoded before their pieces are packed.
+TEXTS = 100
 
 #: Characters up to which a word's agenda is a plain list; the cost of no merge.
 SHORT, NEVER = 40, float("inf")
@@ -220,8 +222,12 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", dr
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array, documents: pa.Array) -> pa.Array:
         encoder = sent.value.encoder(dropout, seed)
-        return pa.array([None if text is None else encoder(text.decode("utf-8", "replace"), document)
-                         for text, document in zip(texts.to_pylist(), documents.to_pylist())], type=pa.list_(pa.int32()))
+        kind, packed = pa.list_(pa.int32()), []
+        for i in range(0, len(texts), TEXTS):
+            part = zip(texts.slice(i, TEXTS), documents.slice(i, TEXTS))
+            packed.append(pa.array([encoder(text.as_py().decode("utf-8", "replace"), document.as_py()) if text.is_valid else None
+                                    for text, document in part], type=kind))
+        return pa.concat_arrays(packed) if packed else pa.array([], type=kind)
 
     return run(text_bytes(text_col), F.xxhash64(F.lit(seed), *[docs[c] for c in key_cols]))
 

@@ -25,8 +25,8 @@ from eventloom.llm.words import WordHasher, map_rows, mix, rolling, seeds, text_
 
 #: N-grams are counted in so many slots.
 SLOTS = 1 << 18
-#: Documents of each class that the linear model is fitted on, and most n-grams of each.
-FITTED_DOCUMENTS, FITTED_GRAMS = 4000, 2000
+#: Labelled documents of each class that n-grams are counted in, and that the linear model is fitted on.
+COUNTED_DOCUMENTS, FITTED_DOCUMENTS = 50_000, 3000
 PENALTY, ROUNDS, SMOOTHING = 0.1, 20, 1.0
 #: From this score on a document counts as good.
 GOOD = 0.7
@@ -148,16 +148,24 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(slots) + self.constant, -30, 30))))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCUMENTS) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, counted: int = COUNTED_DOCUMENTS,
+                documents: int = FITTED_DOCUMENTS) -> QualityModel:
     """Fit the classifier on ``docs`` (``doc_id``, ``text`` as bytes) with ``labels``
     (``doc_id``, ``label`` 0 or 1, one row for each id).
 
-    N-grams are counted over all labelled documents.  The linear model sees those
-    of ``documents`` ids of each class, picked by hash; every fifth of them is kept
-    back for calibration.  Without documents of both classes every score is 0.5."""
+    N-grams are counted in up to ``counted`` labelled documents of each class, picked by a hash
+    of the id.  The linear model sees whole texts of the first ``documents`` of them; every fifth
+    is kept back for calibration.  The picked ids are few, so they go to where the texts lie.
+    Without documents of both classes every score is 0.5."""
     docs = docs.where(F.col("text").isNotNull())
-    labels = stored(labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")), "labels")
-    labelled = docs.join(labels, "doc_id")
+    labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
+
+    def picked(most: int) -> DataFrame:
+        first = [labels.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id").limit(most)
+                 for label in (0, 1)]
+        return F.broadcast(stored(first[0].union(first[1]), "labels"))
+
+    labelled = docs.join(picked(counted), "doc_id")
     bad, good = gram_counts(labelled)
     if not bad[-1] or not good[-1]:
         return QualityModel(np.zeros(SLOTS + 1), 1.0, 0.0)
@@ -167,17 +175,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, documents: int = FITTED_DOCU
         grams = Grams()
 
         def one(row):
-            slots = grams(row[0])
-            if len(slots) > FITTED_GRAMS:  # those that tell most
-                slots = slots[np.argsort(-abs(ratios[slots]), kind="stable")[:FITTED_GRAMS]]
-            return slots.astype(np.int32).tobytes(), row[1], row[2]
+            return grams(row[0]).astype(np.int32).tobytes(), row[1], row[2]
 
         return one
 
-    picked = [labels.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(5), "doc_id"), "doc_id").limit(documents)
-              for label in (0, 1)]
-    chosen = F.broadcast(picked[0].union(picked[1]))  # at most twice ``documents`` ids
-    sample = map_rows(docs.join(chosen, "doc_id").select("text", "label", "doc_id"), make,
+    sample = map_rows(docs.join(picked(documents), "doc_id").select("text", "label", "doc_id"), make,
                       "slots binary, label int, doc_id long").collect()
     sample.sort(key=lambda r: (r["doc_id"], r["slots"]))  # the same order on every run
     rows = [np.frombuffer(r["slots"], dtype=np.int32) for r in sample]
