@@ -22,6 +22,7 @@ from eventloom.operators.sequence import dense_sequences
 from eventloom.operators.upsert import upsert_delete_insert
 from eventloom.plans import activity
 from eventloom.plans import analytics as an
+from eventloom.plans import corrections as cn
 from eventloom.plans import profiles as pr
 from eventloom.plans.models import (
     ACCOUNTS_SCHEMA,
@@ -151,8 +152,8 @@ def incremental_refresh_targets(spark: SparkSession, tables_dir: str) -> DataFra
     return long_form(result.tables)
 
 
-def _target_group(spark: SparkSession, tables_dir: str, name: str):
-    return model_group(spark, new_workspace(spark, name), {n: table_path(tables_dir, t) for n, t in TARGETS.items()})
+def _target_group(spark: SparkSession, tables_dir: str, name: str, more=None):
+    return model_group(spark, new_workspace(spark, name), {n: table_path(tables_dir, t) for n, t in TARGETS.items()}, more)
 
 
 def late_event_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,6 +171,24 @@ def numbered_fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group.read("events")
 
 
+def event_corrections_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry corrections of loaded events into the targets, with the identity rows they
+    leave wrong; long form."""
+    group = _target_group(spark, tables_dir, "event_corrections", {"corrections": cn.corrections_part()})
+    cn.apply_corrections(raw_events(spark, tables_dir), group)
+    return long_form({name: group.read(name) for name in MODEL_TABLES})
+
+
+def erase_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the accounts that the newer account map has dropped from the raw table and
+    the targets; long form of the targets."""
+    group = _target_group(spark, tables_dir, "erasure", {"raw": cn.raw_part(table_path(tables_dir, "raw_events"))})
+    kept, account = map_version(spark, tables_dir, "local"), cn.matched_account(F.col("account_id")).alias("account_id")
+    dropped = map_version(spark, tables_dir, "parent").select(account).join(kept.select(account), "account_id", "left_anti")
+    cn.erase_accounts(group, dropped)
+    return long_form({name: group.read(name) for name in MODEL_TABLES})
+
+
 def backfill_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the older history file and the pending poll records to the raw
     table, then rebuild the four tables from it; long form."""
@@ -838,6 +857,20 @@ def api_poll_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivered_records(store)
 
 
+def live_models_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the fact and identity tables current straight from growing API sessions, from
+    empty tables on; long form."""
+    from eventloom.streaming.live_models import add_events
+    from eventloom.streaming.polls import poll_stream
+    from eventloom.streaming.sources import stream_table
+
+    ws = new_workspace(spark, "live_models")
+    path, group = table_path(tables_dir, "live_pages"), model_group(spark, f"{ws}/models")
+    poll_stream(stream_table(spark, path, spark.read.parquet(path).schema), TableStore(spark, f"{ws}/state"),
+                RawTable(spark, None, f"{ws}/raw"), f"{ws}/checkpoint", lambda rows, version: add_events(group, rows, version))
+    return long_form({name: group.read(name) for name in MODEL_TABLES})
+
+
 def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest poll sessions from the page log as a stream into the raw table."""
     from eventloom.streaming.feed import feed_ingest_stream as run

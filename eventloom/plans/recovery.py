@@ -18,11 +18,25 @@ from eventloom.table_group import PartedTable, TableGroup, by_date, by_key
 FACT_KEYS = {"persons": "person_id", "accounts": "cov_account_id", "devices": "con_device_id"}
 
 
-def model_group(spark: SparkSession, root: str, bases: dict[str, str] | None = None) -> TableGroup:
-    """The fact by date and the identity tables by key.  ``bases``: datasets to start from."""
+def model_group(spark: SparkSession, root: str, bases: dict[str, str] | None = None,
+                more: dict[str, PartedTable] | None = None) -> TableGroup:
+    """The fact by date and the identity tables by key.  ``bases``: datasets to start from;
+    ``more``: further tables that change with them."""
     return TableGroup(spark, root, {
         name: PartedTable(schema, by_date() if name == "events" else by_key(key), (bases or {}).get(name))
-        for name, (key, schema) in MODEL_TABLES.items()})
+        for name, (key, schema) in MODEL_TABLES.items()} | (more or {}))
+
+
+def repaired(group: TableGroup, events: DataFrame, touched: dict[str, DataFrame]) -> dict[str, dict[str, list[str]]]:
+    """New parts of the identity tables in which each key of ``touched`` (one column) has its
+    latest row over all ``events``, or none if they lack it."""
+    parts = {}
+    for name, keys in touched.items():
+        key, column = MODEL_TABLES[name][0], FACT_KEYS[name]
+        keys = keys.toDF(column)
+        rows = checkpoint(DIMENSION_BUILDERS[name](events.join(keys, column, "left_semi").select(*EVENT_COLUMNS)))
+        parts[name] = group.replaced(name, key, keys.toDF(key), rows)
+    return parts
 
 
 def recover_late_events(raw: DataFrame, group: TableGroup) -> bool:
@@ -40,13 +54,8 @@ def recover_late_events(raw: DataFrame, group: TableGroup) -> bool:
     late = checkpoint(late.join(fact.select("event_id"), "event_id", "left_anti").select(*EVENT_COLUMNS))
     if late.isEmpty():
         return False
-    parts, events = {"events": group.added("events", late)}, fact.union(late)
-    for name, build in DIMENSION_BUILDERS.items():
-        touched = late.select(FACT_KEYS[name]).distinct()
-        rows = checkpoint(build(events.join(touched, FACT_KEYS[name], "left_semi").select(*EVENT_COLUMNS)))
-        key = MODEL_TABLES[name][0]
-        parts[name] = group.replaced(name, key, rows, rows)
-    group.commit(parts)
+    touched = {name: late.select(column).distinct() for name, column in FACT_KEYS.items()}
+    group.commit({"events": group.added("events", late)} | repaired(group, fact.union(late), touched))
     return True
 
 
@@ -86,23 +95,27 @@ def refresh_numbered_fact(raw: DataFrame, group: TableGroup) -> bool:
 # DuckDB SQL over the same tables: what the tables hold after either change.
 _IDENTITY_SQL = """
   SELECT '{name}' AS "table", {key} AS id, person_id, created_at, NULL AS cov_account_id, NULL AS con_device_id
-  FROM {target} WHERE {key} NOT IN (SELECT {column} FROM late)
+  FROM {target} WHERE {key} NOT IN (SELECT {column} FROM touched)
   UNION ALL SELECT '{name}', {column}, person_id, created_at, NULL, NULL FROM (
-    SELECT * FROM fact WHERE {column} IN (SELECT {column} FROM late)
+    SELECT * FROM fact WHERE {column} IN (SELECT {column} FROM touched)
     QUALIFY row_number() OVER (PARTITION BY {column} ORDER BY created_at DESC NULLS LAST, encode(person_id) DESC) = 1)
 """
+#: The four tables from CTEs ``fact`` and ``touched`` (keys whose identity rows follow from the fact).
+REPAIRED_SQL = """
+SELECT 'events' AS "table", event_id AS id, person_id, created_at, cov_account_id, con_device_id FROM fact
+UNION ALL """ + " UNION ALL ".join(
+    _IDENTITY_SQL.format(name=name, key=key, target=target, column=FACT_KEYS[name]) for name, key, target in (
+        ("persons", "person_id", "persons_target"), ("accounts", "account_id", "account_map_target"),
+        ("devices", "device_id", "device_map_target")))
+
 LATE_RECOVERY_SQL = EVENTS_SQL + """, late AS (
   SELECT event_id, cov_account_id, con_device_id, person_id, created_at FROM ev
   WHERE created_at <= (SELECT max(created_at) FROM events_target)
     AND event_id NOT IN (SELECT event_id FROM events_target WHERE event_id IS NOT NULL)
 ), fact AS (
   SELECT event_id, cov_account_id, con_device_id, person_id, created_at FROM events_target UNION ALL SELECT * FROM late
-)
-SELECT 'events' AS "table", event_id AS id, person_id, created_at, cov_account_id, con_device_id FROM fact
-UNION ALL """ + " UNION ALL ".join(
-    _IDENTITY_SQL.format(name=name, key=key, target=target, column=FACT_KEYS[name]) for name, key, target in (
-        ("persons", "person_id", "persons_target"), ("accounts", "account_id", "account_map_target"),
-        ("devices", "device_id", "device_map_target")))
+), touched AS (FROM late)
+""" + REPAIRED_SQL
 
 NUMBERED_FACT_SQL = EVENTS_SQL + """, fresh AS (
   SELECT event_id, account_id, device_id, created_at,

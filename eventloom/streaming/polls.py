@@ -12,6 +12,8 @@ appended under it, so a repeated micro-batch replaces its own load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,11 +42,13 @@ def covered_until(pages: DataFrame, offsets: DataFrame) -> DataFrame:
                    F.greatest(F.first("next"), F.max("end"))).alias("reach"))
 
 
-def poll_stream(stream: DataFrame, store: TableStore, raw: RawTable, checkpoint_dir: str):
+def poll_stream(stream: DataFrame, store: TableStore, raw: RawTable, checkpoint_dir: str,
+                then: Callable[[DataFrame, int], None] | None = None):
     """Run the stream over page-log rows that arrive in ``fetched_at`` order.
 
     Each list position is delivered once, from the earliest response that shows it, as soon
-    as all positions before it are there."""
+    as all positions before it are there.  ``then`` gets the records that a micro-batch has
+    delivered, and its version; a repeated micro-batch passes on the same ones again."""
     def body(df: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         load = _load_number(store, raw, version)
@@ -64,6 +68,8 @@ def poll_stream(stream: DataFrame, store: TableStore, raw: RawTable, checkpoint_
         landed = store.spark.read.schema(DELIVERED_SCHEMA).parquet(store.path("delivered", version))
         if not landed.isEmpty():
             raw.append(landed.select("raw_events"), "feed", batch_id=load, loaded_at=load_time())
+            if then:
+                then(landed, version)
         beyond = (decoded.join(reach, "label").where(F.col("start") + F.col("page.n") > F.col("reach"))
                   .select("label", "fetched_at").distinct())
         store.write("held_pages", rows.join(beyond, ["label", "fetched_at"], "left_semi").select(*df.columns), version)

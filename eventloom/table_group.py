@@ -89,17 +89,21 @@ class TableGroup:
         made = self._write(name, rows, "added")
         return {part: [*known.get(part, []), *([made[part]] if part in made else [])] for part in {*known, *made}}
 
-    def replaced(self, name: str, key: str, gone: DataFrame, rows: DataFrame) -> dict[str, list[str]]:
+    def replaced(self, name: str, key: str | Column, gone: DataFrame, rows: DataFrame | None = None) -> dict[str, list[str]]:
         """The table's parts without the rows whose ``key`` is in ``gone``, and with
-        ``rows``.  Null keys match none.  Only parts that hold either are rewritten."""
+        ``rows``.  ``key``: a column of both, or an expression that is compared with the
+        first column of ``gone``.  Null keys match none.  Only parts that hold either are
+        rewritten."""
         table, known = self.tables[name], self.parts(name)
-        gone = gone.select(key).where(F.col(key).isNotNull()).distinct()
+        value, column = (F.col(key), key) if isinstance(key, str) else (key, gone.columns[0])
+        gone = gone.select(F.col(column).alias("_gone")).where("_gone IS NOT NULL").distinct()
+        rows = self.spark.createDataFrame([], table.schema) if rows is None else rows.select(*table.schema.fieldNames())
         touched = None
         if known is not None and "base" not in known:
-            hit = self.read(name).join(gone, key, "left_semi").select(table.part.alias("part"))
+            hit = self.read(name).withColumn("_gone", value).join(gone, "_gone", "left_semi").select(table.part.alias("part"))
             touched = {row["part"] for row in hit.union(rows.select(table.part.alias("part"))).distinct().collect()}
-        kept = self.read(name, touched).join(gone, key, "left_anti").select(*table.schema.fieldNames())
-        made = self._write(name, kept.union(rows.select(*table.schema.fieldNames())), "replaced")
+        kept = self.read(name, touched).withColumn("_gone", value).join(gone, "_gone", "left_anti")
+        made = self._write(name, kept.select(*table.schema.fieldNames()).union(rows), "replaced")
         rest = {} if touched is None else {part: held for part, held in known.items() if part not in touched}
         return rest | {part: [folder] for part, folder in made.items()}
 

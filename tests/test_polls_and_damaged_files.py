@@ -13,9 +13,13 @@ from comparing import assert_same_bag, data_dir, duck
 
 from eventloom import catalog as c
 from eventloom.plans import activity
+from eventloom.plans.models import MODEL_TABLES, core_events, long_form
+from eventloom.plans.recovery import model_group
+from eventloom.plans.refresh import DIMENSION_BUILDERS
 from eventloom.sources.history_files import load_report, read_history_files
 from eventloom.sources.raw import RawTable
 from eventloom.storage import TableStore
+from eventloom.streaming.live_models import add_events
 from eventloom.streaming.polls import delivered_records, poll_stream
 from eventloom.streaming.sources import stream_table
 
@@ -43,6 +47,39 @@ def polls_made_up(lists):
     return polls, {(label, i): held[i] for label, held in seen.items() for i in held if all(k in held for k in range(i))}
 
 
+def test_models_follow_the_polls_wherever_the_stream_stops(spark, tmp_path, monkeypatch):
+    r = random.Random(8)
+    lists = {label: [{"event_id": f"{label}{i // 2}", "account_id": r.choice([None, "x", "y", "z"]), "device_id": f"d{r.randrange(4)}",
+                      "created_at": r.randrange(50) * 10**9} for i in range(20)] for label in "ab"}
+    polls, expected = polls_made_up(lists)
+    source, store = str(tmp_path / "pages"), TableStore(spark, str(tmp_path / "state"))
+    raw, group = RawTable(spark, None, str(tmp_path / "raw")), model_group(spark, str(tmp_path / "models"))
+    write, tried = store.write, []
+
+    def dies_once(name, *args):
+        if name == "offsets" and not tried:
+            tried.append(name)
+            raise OSError("made up for the test")
+        return write(name, *args)
+
+    for at, rows in enumerate(polls[i] + polls[i + 1] if i < 4 else polls[i] for i in (0, 2, 4)):
+        spark.createDataFrame(rows, PAGES).coalesce(1).write.mode("append").parquet(source)
+
+        def run():
+            pages = stream_table(spark, source, spark.read.parquet(source).schema)
+            poll_stream(pages, store, raw, str(tmp_path / "checkpoint"), lambda df, version: add_events(group, df, version))
+
+        if at == 1:  # after the models have changed
+            monkeypatch.setattr(store, "write", dies_once)
+            with pytest.raises(Exception, match="made up for the test"):
+                run()
+        run()
+    records = spark.createDataFrame([(json.dumps(record),) for record in expected.values()], "raw_events string")
+    events = core_events(records)
+    full = {"events": events} | {name: build(events) for name, build in DIMENSION_BUILDERS.items()}
+    assert_same_bag(long_form({name: group.read(name) for name in MODEL_TABLES}).collect(), long_form(full).collect())
+
+
 def test_each_record_once_though_the_stream_stops_after_every_poll(spark, tmp_path, monkeypatch):
     lists = {label: [{"event_id": f"{label}{i // 2}", "n": i // 2} for i in range(n)] for label, n in
              {"a": 23, "b": 40, "stuck": 30, "empty": 0}.items()}
