@@ -58,8 +58,9 @@ def compression_bands(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns one row for each input row: ``doc_id``, the counts ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, the
     flags ``base_failed`` and ``kept``, then ``ratio`` (compressed size over
-    size; null for an empty text) and ``chunks_out`` (share of full chunks
-    outside their limits; null without one).
+    size; null for an empty text) and ``chunks_out`` (share of chunks outside
+    their limits; null for texts shorter than one).  The last chunk ends where the
+    text does, so all of it is judged.
 
     A null text counts as empty: no words, so it fails the base rules.
     Repeated rows are judged alike; other columns of ``docs`` are not read.
@@ -85,8 +86,10 @@ def compression_bands(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             base_failed = n_words < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_PERCENT * n_words
             ratio = size(text) / len(text) if text else None
             view = memoryview(text)
-            chunks = [size(view[i : i + chunk_bytes]) / chunk_bytes
-                      for i in range(0, len(text) - chunk_bytes + 1, chunk_bytes)]
+            starts = list(range(0, len(text) - chunk_bytes + 1, chunk_bytes))
+            if starts and len(text) % chunk_bytes:  # the end of the text, in a chunk that overlaps the last
+                starts.append(len(text) - chunk_bytes)
+            chunks = [size(view[i : i + chunk_bytes]) / chunk_bytes for i in starts]
             out = sum(not chunk_limits[0] <= x <= chunk_limits[1] for x in chunks) / len(chunks) if chunks else None
             kept = not base_failed
             if kept and (band := bisect_right(floors, len(text))):
