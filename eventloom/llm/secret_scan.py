@@ -3,7 +3,8 @@
 Patterns alone can't tell a live credential from the sample key that every
 tutorial repeats.  Ownership does: candidates are hashed, and each hash is
 counted by the distinct repositories and owners that hold it.  A value that
-several owners hold is an example; one that stays with its owner looks live.
+several owners hold, or very many repositories, is an example; one that stays
+with its owner looks live.
 Random-looking strings without a telling name before them count as secrets
 only in the second case.
 
@@ -27,10 +28,8 @@ KINDS = {
 }
 #: A secret after a name has at least so many characters.
 MIN_ASSIGNED = 6
-#: The longest string that counts as a credential; longer ones are data.
-MAX_STRING = 200
-#: Owners from which on a value counts as an example.
-EXAMPLE_OWNERS = 3
+#: Owners, and repositories, from which on a value counts as an example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 50
 
 _BASE = [k for k in KINDS if k != "string"]
 
@@ -50,13 +49,14 @@ def _joined(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
-                 owner_col: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 owner_col: str = "source", example_owners: int = EXAMPLE_OWNERS,
+                 example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Find secrets in every document and weigh them by who holds them.
 
     Returns one row for each input row: ``doc_id`` and ``found``, an array of
     structs in text order: ``start`` and ``end`` (code points, end exclusive),
     ``rank`` (place in ``KINDS``), ``repositories`` and ``owners`` (how many hold
-    the value), ``live`` (fewer than ``example_owners`` do).  Spans of kind
+    the value), ``live`` (fewer than ``example_owners`` and ``example_repositories`` do).  Spans of kind
     ``string`` appear only if they look live.
 
     Null texts count as empty and have no spans.  A null repository or owner
@@ -77,12 +77,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
              .withColumn("start", F.col("end") - F.length("match")).withColumn("value", value)
              .where((F.col("rank") != 0) | (F.length("value") >= MIN_ASSIGNED))
-             .where((F.col("rank") != len(KINDS) - 1) | (mixed & (F.length("match") <= MAX_STRING)))
+             .where((F.col("rank") != len(KINDS) - 1) | mixed)
              .withColumn("hash", F.sha2("value", 256)).select("row", "repository", "owner", "rank", "start", "end", "hash"))
     spans = stored(spans, "secret_spans")
     held = stored(spans.groupBy("hash").agg(F.countDistinct("repository").alias("repositories"),
                                             F.countDistinct("owner").alias("owners")), "ownership")
-    judged = (spans.join(held, "hash").withColumn("live", F.col("owners") < example_owners)
+    judged = (spans.join(held, "hash")
+              .withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
               .where((F.col("rank") != len(KINDS) - 1) | F.col("live"))
               .groupBy("row").agg(F.array_sort(F.collect_list(
                   F.struct("start", "rank", "end", "repositories", "owners", "live"))).alias("found")))
