@@ -3,8 +3,9 @@
 Counting the tokens of a corpus again for every change would tokenise all of it.
 Here a batch of changes is turned into differences: new documents add their
 counts, deleted ones take theirs away, revised ones do both.  Totals by source,
-language and tokenizer are sums of the differences of all batches, so a batch
-costs what it changes.  A batch that is committed again changes nothing.
+language and tokenizer are sums of the differences of all batches.  A batch tokenises
+only what it changes, and looks up the earlier counts of those documents.  A batch that
+is committed again changes nothing.
 """
 
 from __future__ import annotations
@@ -66,15 +67,20 @@ class TokenTotals:
     def commit(self, batch: int, documents: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Apply a batch: ``documents`` (``doc_id``, ``text``, ``lang``, ``source``)
         are new or revised, ``deleted`` (``doc_id``) are gone.  Returns whether it
-        was new; a number that is committed already is left as it is.
+        was new; a number that is committed already is left as it is.  Numbers must
+        grow, since the greatest one holds a document's latest state; one that was
+        skipped can't be committed afterwards.
 
         All rows of a batch with one ``doc_id`` together are that document's new
         state, so repeated rows count each.  Rows with a null ``doc_id`` are
         counted but can't be revised or deleted.  A document that is both in
         ``documents`` and ``deleted`` is revised.  Deleting unknown documents
         changes nothing."""
-        if batch in self.store.versions("changes"):
+        done = self.store.versions("changes")
+        if batch in done:
             return False
+        if done and batch < max(done):
+            raise ValueError(f"batch {batch} comes after batch {max(done)}")
         kind = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long"
         parts = [self.spark.createDataFrame([], kind)]
         if documents is not None:
