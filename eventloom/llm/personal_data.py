@@ -33,7 +33,7 @@ _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What can be a node: digits with what is written between them, and words with an @.
 _NUMBER = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}")
-_NODE = re.compile(_NUMBER.pattern + r"|[^\s@]{1,64}@[^\s@]{1,255}")
+_NODE = re.compile(r"(?<![^\s@])[^\s@]++@[^\s@]+|" + _NUMBER.pattern)
 _ANY = re.compile(r"[0-9@]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -240,8 +240,11 @@ def learn_weights(docs: DataFrame, text_col: str = "text", documents: int = LEAR
         return one
 
     texts = docs.where(F.col(text_col).rlike(r"@|[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9][ ().-]{0,2}[0-9]"))
-    picked = texts.select(text_bytes(text_col).alias("text"), F.xxhash64(text_col).alias("draw")).orderBy("draw")
-    rows = map_rows(picked.limit(documents).select("text"), make,
+    texts = texts.select(text_bytes(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
+    # Hashes alone are sorted; then the picked texts are read where they lie.  Copies count once.
+    draws = [row["draw"] for row in texts.select("draw").distinct().orderBy("draw").limit(documents).collect()]
+    picked = texts.where(F.col("draw") <= (draws[-1] if draws else 0)).dropDuplicates(["draw"])
+    rows = map_rows(picked.select("text"), make,
                     "labels binary, features binary, near binary, alike binary").collect()
 
     def joined(name, kind):
