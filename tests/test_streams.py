@@ -150,3 +150,11 @@ def test_streamed_models_keep_records_with_a_repeated_key(spark, tmp_path):
     fresh = spark.newSession()  # no earlier job has changed its settings
     got = c.incremental_models_stream(fresh, str(tmp_path)).where("table = 'events'").collect()
     assert sorted(r["id"] for r in got) == ["e1", "e2"]
+
+
+def test_streamed_and_rebuilt_tables_agree_on_a_repeated_key(spark, tmp_path):
+    """A made-up load with one record that names a key twice."""
+    text = '{"event_id": "e1", "account_id": "a", "device_id": "d", "created_at": 1704067200000000000, "note": 1, "note": 2}'
+    spark.createDataFrame([(text, 1, "feed", dt.datetime(2024, 1, 1))], RAW_SCHEMA).write.parquet(f"{tmp_path}/raw_events.parquet")
+    got = c.incremental_vs_full_diff(spark.newSession(), str(tmp_path)).collect()
+    assert {(r["table"], r["same"], r["only_full"]) for r in got} == {(t, 1, 0) for t in ("events", "persons", "accounts", "devices")}
