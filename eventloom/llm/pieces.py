@@ -14,25 +14,29 @@ import heapq
 import os
 import re
 from array import array
-from bisect import bisect_left
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.llm.words import mix, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 1
-#: Segmentations that a Python worker remembers.
-REMEMBERED = 200_000
-#: Texts that are encoded before their pieces are packed.
-TEXTS = 100
+#: Segmentations that a Python worker remembers between parts.
+REMEMBERED = 100_000
+#: Bytes of text that are encoded side by side.
+PART = 1 << 21
 
 #: Characters up to which a word's agenda is a plain list; the cost of no merge.
 SHORT, NEVER = 40, float("inf")
+#: Words that are merged side by side: their characters, and how many at least and at most.
+WIDE, FEW, MANY = 29, 16, 8192
 
 SPACE = "▁"
 #: Pieces hold spaces only at their beginning, so words can be merged one by one.
@@ -68,12 +72,74 @@ class PieceModel:
             self.decoded[i] = bytes([byte])
         for text, (_, i) in self.scores.items():
             self.decoded[i] = text.replace(SPACE, " ").encode()
+        self.pairs = PairTable(self.scores, self.bytes)
         self.encoders: dict[tuple[float, int], Encoder] = {}
 
     def encoder(self, dropout: float, seed: int) -> Encoder:
         """The encoder of this process.  A task finds the words that earlier tasks
         of its Python worker have merged."""
-        return self.encoders.setdefault((dropout, seed), Encoder(self, dropout, seed))
+        if (dropout, seed) not in self.encoders:
+            self.encoders[dropout, seed] = Encoder(self, dropout, seed)
+        return self.encoders[dropout, seed]
+
+
+class PairTable:
+    """Which piece two neighbours make, for many pairs at once.  A pair stands at one
+    of two places that hashes give it (cuckoo hashing)."""
+
+    #: The order of a pair that makes no piece.  Orders leave five bits for a place in a word.
+    NONE = 1 << 30
+    _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
+
+    def __init__(self, scores: dict[str, tuple[float, int]], single: dict[int, int]):
+        """``single``: the pieces of bytes, which write characters that are in no other piece."""
+        self.nothing = 1 + max(*single.values(), *(i for _, i in scores.values()))
+        self.characters = np.full(0x110000, self.nothing, dtype=np.int32)
+        self.characters[:128] = [single[byte] for byte in range(128)]
+        used = {character for text in scores for character in text}
+        self.characters[[ord(character) for character in used]] = self.nothing
+        order = {cost: k << 5 for k, cost in enumerate(sorted({-score for score, _ in scores.values()}))}
+        pairs = []
+        for text, (score, made) in scores.items():
+            if len(text) == 1:
+                self.characters[ord(text)] = made
+            for cut in range(1, len(text)):
+                if (left := scores.get(text[:cut])) and (right := scores.get(text[cut:])):
+                    pairs.append((left[1] * (self.nothing + 1) + right[1], made, order[-score]))
+        known = "".join(map(chr, np.flatnonzero(self.characters != self.nothing))) + " "
+        self.fits = re.compile(f"[{re.escape(known)}]*").fullmatch
+        bits = len(pairs).bit_length() + 1
+        while not self._fill(pairs, bits):
+            bits += 1
+
+    def _fill(self, pairs: list[tuple[int, int, int]], bits: int) -> bool:
+        self.shift, size = np.uint64(64 - bits), 1 << bits
+        places = self._places(np.array([key for key, _, _ in pairs], dtype=np.int64)).T.tolist()
+        held = [-1] * size
+        for pair in range(len(pairs)):
+            at = places[pair][0]
+            for _ in range(100):
+                pair, held[at] = held[at], pair
+                if pair < 0:
+                    break
+                at = sum(places[pair]) - at  # the other place of the pair that stood here
+            else:
+                return False
+        rows = [pairs[i] if i >= 0 else (-1, self.nothing, self.NONE) for i in held] + [(-1, self.nothing, self.NONE)]
+        self.keys, self.made, self.order = (np.array(column, dtype=kind) for column, kind in
+                                            zip(zip(*rows), (np.int64, np.int32, np.int32)))
+        return True
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * self._FACTORS[:, None] >> self.shift).view(np.int64)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces made and their order, best first."""
+        keys = left * np.int64(self.nothing + 1) + right
+        first, second = self._places(keys)
+        at = np.where(self.keys[first] == keys, first, second)
+        at[self.keys[at] != keys] = -1
+        return self.made[at], self.order[at]
 
 
 class Encoder:
@@ -82,7 +148,10 @@ class Encoder:
     The merges that a text considers are counted from its start, and a hash of the
     text, its document and this count decides which are skipped.  The pieces of a
     word follow from which of its own merges are skipped, so they are remembered
-    by that.  Such a set is a number: bit ``k`` stands for the word's merge ``k``."""
+    by that.  Such a set is a number: bit ``k`` stands for the word's merge ``k``.
+
+    Where a word's merges begin is known once the words before it are merged.  So texts
+    go on side by side, each to its next unknown word, and these are merged together."""
 
     def __init__(self, model: PieceModel, dropout: float = DROPOUT, seed: int = SEED):
         import xxhash
@@ -165,42 +234,123 @@ class Encoder:
             out += (np.flatnonzero(draws < np.uint64(self.limit)) + at).tolist()
         return [*out, NEVER]
 
-    def _pieces(self, word: str, skips: list[float], k: int, at: int) -> tuple[bytes, int]:
-        """The segment of a word whose merges are counted from ``at``; ``k`` is the
-        place of the next skip."""
-        reach, skipped = at + 3 * len(word), 0
-        if len(word) > SHORT:
-            bits = np.zeros(3 * len(word), dtype=bool)
-            bits[np.array(skips[k : bisect_left(skips, reach, k)], dtype=np.int64) - at] = True
-            return self.segment(word, int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little"))
-        while skips[k] < reach:
-            skipped |= 1 << skips[k] - at
-            k += 1
-            if (found := self.varied.get((word, skipped))) and at + found[1] <= skips[k]:
-                return found
-        made = self.segment(word, skipped)
-        skipped &= (1 << made[1]) - 1  # later skips are those of the next words
-        known, name = (self.varied, (word, skipped)) if skipped else (self.whole, word)
-        if len(known) >= REMEMBERED // 2:
-            known.clear()
-        known[name] = made
-        return made
+    def _merge_many(self, words: Sequence[str], skipped: Sequence[int]) -> list[tuple[bytes, int]]:
+        """``segment`` for many words of up to ``WIDE`` characters that fit the pair table.  Row ``i`` of each table is the ``i``-th character of all words, and what
+        begins there."""
+        pairs, n = self.model.pairs, len(words)
+        lengths = np.fromiter(map(len, words), dtype=np.int64, count=n)
+        ends = np.cumsum(lengths)
+        characters = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), dtype=np.uint32)
+        rows = int(lengths.max()) + 2  # nothing stands before and after a word
+        cells = (np.arange(1, len(characters) + 1) - np.repeat(ends - lengths, lengths)) * n + np.repeat(np.arange(n), lengths)
+        symbols = np.full(rows * n, pairs.nothing, dtype=np.int32)
+        symbols[cells] = pairs.characters[characters]
+        made, agenda = np.empty_like(symbols), np.full(rows * n, pairs.NONE, dtype=np.int32)
+        after = np.arange(n, (rows + 1) * n)
+        before = after - 2 * n
+
+        def consider(left: np.ndarray, right: np.ndarray) -> None:
+            made[left], order = pairs(symbols[left], symbols[right])
+            agenda[left] = order | left // n
+
+        consider(cells, cells + n)
+        skips, considered, step = np.array(skipped, dtype=np.int64), np.zeros(n, dtype=np.int64), 0
+        by_row = agenda.reshape(rows, n)
+        while True:
+            best = by_row.min(axis=0)
+            word = np.flatnonzero(best < pairs.NONE)
+            if not len(word):
+                break
+            at = (best[word] & 31) * np.int64(n) + word
+            agenda[at] = pairs.NONE
+            at = at[skips[word] >> step & 1 == 0]
+            step += 1
+            considered[word] = step
+            right, left = after[at], before[at]
+            end = after[right]
+            symbols[at], symbols[right], agenda[right] = made[at], pairs.nothing, pairs.NONE
+            after[at], before[end] = end, at
+            consider(np.concatenate([left, at]), np.concatenate([at, end]))
+        by_word = symbols.reshape(rows, n).T
+        left = by_word != pairs.nothing
+        packed, ends = by_word[left].tobytes(), (4 * np.cumsum(left.sum(axis=1))).tolist()
+        return [(packed[a:b], k) for a, b, k in zip([0, *ends], ends, considered.tolist())]
+
+    def _segments(self, asked: list[tuple[str, int]]) -> dict[tuple[str, int], tuple[bytes, int]]:
+        """``segment`` for each word and its skips."""
+        out, together = {}, []
+        if len(asked) >= FEW:
+            fits = self.model.pairs.fits
+            together = [ask for ask in asked if len(ask[0]) <= WIDE and ask[1] < 1 << 63 and fits(ask[0]) and ask[0] != SPACE]
+        for i in range(0, len(together), MANY):
+            part = together[i : i + MANY]
+            out.update(zip(part, self._merge_many(*zip(*part))))
+        for ask in asked if len(out) < len(asked) else ():
+            if ask not in out:
+                out[ask] = self.segment(*ask)
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        """Merge new words without a skip."""
+        for known in (self.whole, self.varied):
+            if len(known) > REMEMBERED:
+                known.clear()
+        for (word, _), made in self._segments([(word, 0) for word in words if word not in self.whole]).items():
+            self.whole[word] = made
+
+    def _vary(self, asked: list[tuple[str, int]]) -> list[tuple[bytes, int]]:
+        """The segments of words with skips, which are remembered."""
+        made = self._segments(asked)
+        for (word, skipped), segment in made.items():
+            self.varied[word, skipped & (1 << segment[1]) - 1] = segment  # later skips are those of the next words
+        return [made[ask] for ask in asked]
+
+    def _walk(self, words: list[str], skips: list[float], pieces: list[bytes]) -> Iterator[tuple[str, int] | None]:
+        """Put the pieces of a text's words in ``pieces``.  Only words with a skip are
+        visited.  Asks for their segments if they are not known, and yields None at the end."""
+        plain, varied = list(map(self.whole.__getitem__, words)), self.varied
+        pieces += [ids for ids, _ in plain]
+        counts = list(accumulate([considered for _, considered in plain], initial=0))
+        i = k = moved = 0  # merges that skips have added or spared so far
+        while (i := bisect_right(counts, skips[k] - moved, i) - 1) < len(words):
+            word, at = words[i], counts[i] + moved
+            if len(word) > SHORT:
+                bits = np.zeros(3 * len(word), dtype=bool)
+                bits[np.array(skips[k : bisect_left(skips, at + len(bits), k)], dtype=np.int64) - at] = True
+                found = self.segment(word, int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little"))
+            else:
+                skipped, next_one, reach = 0, k, at + len(word)
+                while skips[next_one] < reach:
+                    skipped |= 1 << skips[next_one] - at
+                    next_one += 1
+                    reach = min(reach + 1, at + 3 * len(word))  # a skip lets one more merge be considered
+                    if (found := varied.get((word, skipped))) and at + found[1] <= skips[next_one]:
+                        break
+                else:
+                    found = yield word, skipped
+            pieces[i] = found[0]
+            i += 1
+            moved = at + found[1] - counts[i]
+            while skips[k] < at + found[1]:
+                k += 1
+        yield None
+
+    def encode(self, texts: Sequence[str], documents: Sequence[int]) -> list[np.ndarray]:
+        """The piece ids of each text.  ``documents`` tell apart documents, and copies of
+        one, with the same text."""
+        words = [_WORDS.findall(" " + text) if text else [] for text in texts]
+        self._learn(set().union(*words))
+        out: list[list[bytes]] = [[] for _ in texts]
+        walks = [self._walk(own, self._skips(self.hash(text, (self.seed + document) & _MASK), 3 * len(text) + 3), pieces)
+                 for text, document, own, pieces in zip(texts, documents, words, out)]
+        asked = [(walk, ask) for walk in walks if (ask := next(walk))]
+        while asked:
+            found = self._vary([ask for _, ask in asked])
+            asked = [(walk, ask) for (walk, _), segment in zip(asked, found) if (ask := walk.send(segment))]
+        return [np.frombuffer(b"".join(pieces), dtype=np.int32) for pieces in out]
 
     def __call__(self, text: str, document: int = 0) -> np.ndarray:
-        """``document`` tells apart documents, and copies of one, with the same text."""
-        if not text:
-            return np.empty(0, dtype=np.int32)
-        skips = self._skips(self.hash(text, (self.seed + document) & _MASK), 3 * len(text) + 3)
-        out, at, k, get = [], 0, 0, self.whole.get
-        for word in _WORDS.findall(" " + text):
-            found = get(word)
-            if found is None or skips[k] < at + found[1]:
-                found = self._pieces(word, skips, k, at)
-            out.append(found[0])
-            at += found[1]
-            while skips[k] < at:
-                k += 1
-        return np.frombuffer(b"".join(out), dtype=np.int32)
+        return self.encode([text], [document])[0]
 
 
 def decode(model: PieceModel, ids) -> bytes:
@@ -212,35 +362,11 @@ def default_model() -> PieceModel:
     return PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text_col: str = "text", dropout: float = DROPOUT,
-                  seed: int = SEED, key_cols: Sequence[str] = ()) -> Column:
-    """Piece ids (array<int>) of each text of ``docs``; null for a null text,
-    none for an empty one.  Equal texts get pieces of their own if they differ in
-    ``key_cols``."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary
-
-    @F.arrow_udf("array<int>")
-    def run(texts: pa.Array, documents: pa.Array) -> pa.Array:
-        encoder = sent.value.encoder(dropout, seed)
-        kind, packed = pa.list_(pa.int32()), []
-        for i in range(0, len(texts), TEXTS):
-            part = zip(texts.slice(i, TEXTS), documents.slice(i, TEXTS))
-            packed.append(pa.array([encoder(text.as_py().decode("utf-8", "replace"), document.as_py()) if text.is_valid else None
-                                    for text, document in part], type=kind))
-        return pa.concat_arrays(packed) if packed else pa.array([], type=kind)
-
-    return run(text_bytes(text_col), F.xxhash64(F.lit(seed), *[docs[c] for c in key_cols]))
-
-
-def decode_pieces(encoded: DataFrame, model: PieceModel, pieces_col: str = "pieces") -> Column:
-    """The text of each array of piece ids."""
-    sent = encoded.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("string")
-    def run(pieces: pa.Array) -> pa.Array:
-        return pa.array([None if not x.is_valid else decode(sent.value, x.values.to_numpy().tolist()).decode() for x in pieces])
-
-    return run(F.col(pieces_col))
+def _parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where another ``PART`` bytes of text are reached."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+        yield batch.slice(start, end - start)
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text",
@@ -250,11 +376,26 @@ def encode_documents(docs: DataFrame, model: PieceModel, id_col: str = "doc_id",
 
     Null texts have null pieces, empty texts none.  Repeated rows get the same
     pieces, unless ``copy_col`` numbers them.  Other columns are not read."""
-    keys = [id_col, copy_col] if copy_col else [id_col]
-    coded = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"),
-                        encode_pieces(docs, model, text_col, dropout, seed, keys).alias("pieces"))
-    return coded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"),
-                        decode_pieces(coded, model).eqNullSafe(F.col("text")).alias("lossless"))
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # a vocabulary
+    keys = [docs[c] for c in ([id_col, copy_col] if copy_col else [id_col])]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = sent.value.encoder(dropout, seed)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            for part in _parts(batch, pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()):
+                texts = part.column(1).to_pylist()
+                coded = encoder.encode([(text or b"").decode("utf-8", "replace") for text in texts], part.column(2).to_pylist())
+                ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+                pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded)), mask=part.column(1).is_null())
+                same = [text is None or decode(sent.value, ids.tolist()) == text for text, ids in zip(texts, coded)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(same)], names=["doc_id", "pieces", "lossless"])
+
+    coded = docs.select(docs[id_col].cast("long").alias("doc_id"), text_bytes(text_col).alias("text"),
+                        F.xxhash64(F.lit(seed), *keys).alias("document")).mapInArrow(
+        run, "doc_id long, pieces array<int>, lossless boolean")
+    return coded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).cast("long").alias("n_pieces"), "lossless")
 
 
 def encode_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
