@@ -36,7 +36,7 @@ PART = 1 << 21
 #: Characters up to which a word's agenda is a plain list; the cost of no merge.
 SHORT, NEVER = 40, float("inf")
 #: Words that are merged side by side: their characters, and how many at least and at most.
-WIDE, FEW, MANY = 29, 16, 8192
+WIDE, FEW, MANY = 29, 80, 4096
 
 SPACE = "▁"
 #: Pieces hold spaces only at their beginning, so words can be merged one by one.
@@ -281,7 +281,12 @@ class Encoder:
         out, together = {}, []
         if len(asked) >= FEW:
             fits = self.model.pairs.fits
-            together = [ask for ask in asked if len(ask[0]) <= WIDE and ask[1] < 1 << 63 and fits(ask[0]) and ask[0] != SPACE]
+            together = [ask for ask in asked if len(ask[0]) <= WIDE and ask[1] < 1 << 63]
+            joined = "".join([word for word, _ in together])
+            if SPACE in joined or not fits(joined):
+                together = [ask for ask in together if fits(ask[0]) and ask[0] != SPACE]
+        if len(together) > MANY:
+            together.sort(key=lambda ask: len(ask[0]))  # words side by side take as long as the longest
         for i in range(0, len(together), MANY):
             part = together[i : i + MANY]
             out.update(zip(part, self._merge_many(*zip(*part))))
@@ -291,10 +296,13 @@ class Encoder:
         return out
 
     def _learn(self, words: set[str]) -> None:
-        """Merge new words without a skip."""
-        for known in (self.whole, self.varied):
-            if len(known) > REMEMBERED:
-                known.clear()
+        """Merge new words without a skip.  When too many are remembered, those that are
+        not in ``words`` are forgotten."""
+        if len(self.whole) > REMEMBERED:
+            self.whole = {word: self.whole[word] for word in words if word in self.whole}
+        if len(self.varied) > REMEMBERED:
+            kept = {ask: made for ask, made in self.varied.items() if ask[0] in words}
+            self.varied = kept if len(kept) <= REMEMBERED else {}
         for (word, _), made in self._segments([(word, 0) for word in words if word not in self.whole]).items():
             self.whole[word] = made
 
