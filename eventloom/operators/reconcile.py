@@ -282,28 +282,25 @@ def compare_by_group(a: DataFrame, b: DataFrame, group: str, key: str,
     only_incremental (only in ``a``), only_full (only in ``b``), changed,
     same, and duplicated (keys occurring more than once on either side,
     left out of the other counts).  Null equals null."""
-    values = [c for c in a.columns if c not in (group, key)]
-
-    def keyed(df: DataFrame, tag: str) -> DataFrame:
-        return df.groupBy(group, F.struct(F.col(key).alias("k")).alias("_k")).agg(
-            F.count(F.lit(1)).alias(f"_n{tag}"), F.any_value(F.struct(*values)).alias(tag))
-
-    j = keyed(a, "_a").join(keyed(b, "_b"), [group, "_k"], "full_outer")
-    differs = F.lit(False)
-    for c in values:
-        differs = differs | ~F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}"))
-    dup = (F.coalesce(F.col("_n_a"), F.lit(0)) > 1) | (F.coalesce(F.col("_n_b"), F.lit(0)) > 1)
-    counts = j.groupBy(group).agg(
-        F.count_if(~dup & F.col("_n_b").isNull()).alias("only_incremental"),
-        F.count_if(~dup & F.col("_n_a").isNull()).alias("only_full"),
-        F.count_if(~dup & F.col("_n_a").isNotNull() & F.col("_n_b").isNotNull() & differs).alias("changed"),
-        F.count_if(~dup & F.col("_n_a").isNotNull() & F.col("_n_b").isNotNull() & ~differs).alias("same"),
-        F.count_if(dup).alias("duplicated"),
+    def side(df: DataFrame, in_a: int, in_b: int) -> DataFrame:
+        return df.select(*a.columns, F.lit(in_a).cast("bigint").alias("_n_a"), F.lit(in_b).cast("bigint").alias("_n_b"))
+
+    # Equal rows are counted first.  Then a key's rows are equal when it has one kind of
+    # row.  So both sides go through hash aggregates of counts, with no sort and no join.
+    totals = F.sum("_n_a").alias("_n_a"), F.sum("_n_b").alias("_n_b")
+    rows = side(a, 1, 0).union(side(b, 0, 1)).groupBy(*a.columns).agg(*totals)
+    keys = rows.groupBy(group, key).agg(*totals, F.count(F.lit(1)).alias("_kinds"))
+    in_a, in_b = F.col("_n_a"), F.col("_n_b")
+    counts = keys.groupBy(group).agg(
+        F.count_if((in_a == 1) & (in_b == 0)).alias("only_incremental"),
+        F.count_if((in_a == 0) & (in_b == 1)).alias("only_full"),
+        F.count_if((in_a == 1) & (in_b == 1) & (F.col("_kinds") == 2)).alias("changed"),
+        F.count_if((in_a == 1) & (in_b == 1) & (F.col("_kinds") == 1)).alias("same"),
+        F.count_if((in_a > 1) | (in_b > 1)).alias("duplicated"),
     )
     if groups is None:
         return counts
-    spark = a.sparkSession
-    names = spark.createDataFrame([(g,) for g in groups], f"`{group}` string")
-    return names.join(counts, group, "left").select(
+    names = a.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, groups))).alias(group))
+    return names.join(F.broadcast(counts), group, "left").select(
         group, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                  for c in ("only_incremental", "only_full", "changed", "same", "duplicated")])

@@ -255,3 +255,15 @@ def test_keyless_matching_of_snapshots_agrees_with_their_key(spark, sf001):
     assert found.count() > 0.8 * c.map_version(spark, sf001, "parent").count()
     wrong = found.where("lower(trim(a_row.account_id)) <> lower(trim(b_row.account_id))").count()
     assert wrong <= 0.01 * found.count()
+
+
+def test_compare_by_group_counts_keys_without_sorting_rows(spark):
+    schema = "table string, id string, x string, y long"
+    a = spark.createDataFrame([("t", "same", "x", 1), ("t", "null", None, None), ("t", "changed", "x", None), ("t", "gone", "x", 1),
+                               ("t", "twice", "x", 1), ("t", "twice", "x", 1), ("t", None, "x", 1), ("u", "same", "x", 1)], schema)
+    b = spark.createDataFrame([("t", "same", "x", 1), ("t", "null", None, None), ("t", "changed", "x", 1), ("t", "new", "x", 1),
+                               ("t", "twice", "x", 1), ("t", None, "x", 1), ("u", "twice", "x", 1), ("u", "twice", "y", 1)], schema)
+    got = rc.compare_by_group(a, b, "table", "id", groups=["t", "u", "v"])
+    assert sorted(map(tuple, got.collect())) == [("t", 1, 1, 1, 3, 1), ("u", 1, 0, 0, 0, 1), ("v", 0, 0, 0, 0, 0)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
