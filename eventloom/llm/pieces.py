@@ -29,9 +29,9 @@ from eventloom.llm.words import mix, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT, SEED = 0.1, 1
 #: Segmentations that a Python worker remembers between parts.
-REMEMBERED = 100_000
+REMEMBERED = 30_000
 #: Bytes of text that are encoded side by side.
-PART = 1 << 21
+PART = 1 << 19
 
 #: Characters up to which a word's agenda is a plain list; the cost of no merge.
 SHORT, NEVER = 40, float("inf")
